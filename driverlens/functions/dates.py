@@ -83,7 +83,7 @@ def _instant(y, mo, d, h, mi, s, offset_hours: int | None = None, offset: Column
 
 def parse_iso_utc(text: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ssZ`` as a UTC instant; anything else is null."""
-    s = ustrip(text)
+    s = _col(text)
     rx = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
     ok = s.rlike(rx)
     parts = [F.regexp_extract(s, rx, i) for i in range(1, 7)]
@@ -92,7 +92,7 @@ def parse_iso_utc(text: Column | str) -> Column:
 
 def parse_rfc822(text: Column | str) -> Column:
     """``EEE, dd MMM yyyy HH:mm:ss +hhmm`` with English months, shifted by its offset."""
-    s = ustrip(text)
+    s = _col(text)
     rx = r"^[A-Za-z]{3}, (\d{1,2}) ([A-Za-z]{3}) (\d{4}) (\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})$"
     ok = s.rlike(rx)
     day, mon, year, hh, mm, ss = (F.regexp_extract(s, rx, i) for i in range(1, 7))
@@ -106,7 +106,7 @@ def parse_russian_date(text: Column | str, offset_hours: int = MOSCOW_OFFSET_HOU
 
     A day and month without a year gives null.
     """
-    s = ustrip(text)
+    s = _col(text)
     rx = r"(?:^|,)\s*(\d{1,2})\s+(\S+)\s+(\d{4})\s*,\s*(\d{1,2}):(\d{2})$"
     ok = s.rlike(rx)
     day, mon, year, hh, mm = (F.regexp_extract(s, rx, i) for i in range(1, 6))
@@ -116,7 +116,7 @@ def parse_russian_date(text: Column | str, offset_hours: int = MOSCOW_OFFSET_HOU
 
 def parse_dotted_datetime(text: Column | str, offset_hours: int = MOSCOW_OFFSET_HOURS) -> Column:
     """``dd.MM.yyyy HH:mm`` in Moscow time."""
-    s = ustrip(text)
+    s = _col(text)
     rx = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2})$"
     day, month, year, hh, mm = (F.regexp_extract(s, rx, i) for i in range(1, 6))
     return F.when(s.rlike(rx), _instant(year, month, day, hh, mm, F.lit(0), offset_hours=offset_hours))
@@ -124,7 +124,7 @@ def parse_dotted_datetime(text: Column | str, offset_hours: int = MOSCOW_OFFSET_
 
 def parse_approximate_date(text: Column | str, offset_hours: int = MOSCOW_OFFSET_HOURS) -> Column:
     """``dd.MM.yyyy ~``: local midnight of that day, marked approximate by the caller."""
-    s = ustrip(text)
+    s = _col(text)
     rx = r"^(\d{2})\.(\d{2})\.(\d{4}) ~$"
     day, month, year = (F.regexp_extract(s, rx, i) for i in range(1, 4))
     zero = F.lit(0)
@@ -136,12 +136,16 @@ def parse_article_date(text: Column | str) -> tuple[Column, Column]:
 
     Forms: ISO with ``Z``; RFC 822 with offset; then Moscow local time as
     ``Rubric, D mon YYYY, HH:MM``, ``dd.MM.yyyy HH:mm`` or ``dd.MM.yyyy ~``.
+    The single-form parsers expect text already stripped of surrounding
+    white space; this one strips it.  Stage the text in its own column
+    first (see :func:`with_article_date`) to keep generated code small.
     """
-    iso = parse_iso_utc(text)
-    rfc = parse_rfc822(text)
-    rus = parse_russian_date(text)
-    dotted = parse_dotted_datetime(text)
-    approx = parse_approximate_date(text)
+    s = ustrip(text)
+    iso = parse_iso_utc(s)
+    rfc = parse_rfc822(s)
+    rus = parse_russian_date(s)
+    dotted = parse_dotted_datetime(s)
+    approx = parse_approximate_date(s)
     published = F.coalesce(iso, rfc, rus, dotted, approx)
     is_approx = F.coalesce(iso.isNull() & rfc.isNull() & rus.isNull() & dotted.isNull() & approx.isNotNull(), F.lit(False))
     return published, is_approx
@@ -149,22 +153,22 @@ def parse_article_date(text: Column | str) -> tuple[Column, Column]:
 
 def parse_day_first(text: Column | str) -> Column:
     """``dd.MM.yyyy`` (surrounding white space ignored) to a date; otherwise null."""
-    return F.try_to_date(ustrip(text), F.lit("dd.MM.yyyy"))
+    return F.try_to_date(ustrip(text), "dd.MM.yyyy")
 
 
 def parse_day_first_or_iso(text: Column | str) -> Column:
     s = ustrip(text)
-    return F.coalesce(F.try_to_date(s, F.lit("dd.MM.yyyy")), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.coalesce(F.try_to_date(s, "dd.MM.yyyy"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_month_cell(text: Column | str) -> Column:
     """A statistics date cell (``dd.MM.yyyy``, ``yyyy-MM-dd``, ``MM.yyyy`` or ``yyyy-MM``) floored to its month."""
     s = ustrip(text)
     d = F.coalesce(
-        F.try_to_date(s, F.lit("dd.MM.yyyy")),
-        F.try_to_date(s, F.lit("yyyy-MM-dd")),
-        F.try_to_date(s, F.lit("MM.yyyy")),
-        F.try_to_date(s, F.lit("yyyy-MM")),
+        F.try_to_date(s, "dd.MM.yyyy"),
+        F.try_to_date(s, "yyyy-MM-dd"),
+        F.try_to_date(s, "MM.yyyy"),
+        F.try_to_date(s, "yyyy-MM"),
     )
     return F.trunc(d, "month")
 
@@ -180,3 +184,10 @@ def period_key_slash(year: Column | str, month: Column | str) -> Column:
 
 def period_key_iso(year: Column | str, month: Column | str) -> Column:
     return F.format_string("%04d-%02d", _col(year), _col(month))
+
+
+def with_article_date(df, text_col: str, published: str = "published_at", approximate: str = "is_approximate"):
+    """Add the publication instant and approximate flag of ``text_col``, stripping the text once."""
+    staged = df.withColumn("_date_text_stripped", ustrip(text_col))
+    pub, approx = parse_article_date(F.col("_date_text_stripped"))
+    return staged.withColumn(published, pub).withColumn(approximate, approx).drop("_date_text_stripped")

@@ -70,3 +70,30 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
         return out_dir.rstrip("/") + "/" + name
     run = uuid.uuid4().hex[:12]
     return f"{checkpoint_root(spark)}/tables/{run}/{name}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``driverlens`` importable by Python workers of this session (once per application).
+
+    Jobs that run Python on executors (Pandas UDFs, ``mapInPandas``,
+    ``applyInPandas``) call this; the package is zipped from where the driver
+    imports it and added with ``addPyFile``, as a cluster deployment would.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    import driverlens
+
+    pkg_dir = os.path.dirname(os.path.abspath(driverlens.__file__))
+    staging = tempfile.mkdtemp(prefix="driverlens-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "driverlens"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="driverlens"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
