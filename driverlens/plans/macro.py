@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from driverlens.functions.dates import parse_day_first, parse_day_first_or_iso, parse_month_cell
 from driverlens.functions.text import parse_locale_number
 from driverlens.sources import html, payloads
+from driverlens.session import materialize
 from driverlens.sources.tables import read_table
 
 STAT_PREFIX = "landing/stat_html/"
@@ -201,7 +202,7 @@ def month_series(tables: DataFrame, choices: DataFrame) -> DataFrame:
 def macro_month_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-stamped values of money supply, trade, unemployment, income, output and PMI."""
     p = _payloads(spark, data_dir)
-    t = stat_tables(p)
+    t = materialize(stat_tables(p), "stat_tables")
     return month_series(t, column_choices(t, stat_pages(p).select("path"))).select("series", "month", "value")
 
 
@@ -221,7 +222,7 @@ def ruonia_monthly_mean(tables: DataFrame, choices: DataFrame) -> DataFrame:
 def rate_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean of the daily overnight rate, to four decimals."""
     p = _payloads(spark, data_dir)
-    t = stat_tables(p)
+    t = materialize(stat_tables(p), "stat_tables")
     return ruonia_monthly_mean(t, column_choices(t, stat_pages(p).select("path")))
 
 
@@ -241,7 +242,7 @@ def monthly_last_values(tables: DataFrame, choices: DataFrame, closes: DataFrame
 def rate_monthly_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last valid value of each month: interbank rate (4 places), index close and reserves."""
     p = _payloads(spark, data_dir)
-    t = stat_tables(p)
+    t = materialize(stat_tables(p), "stat_tables")
     return monthly_last_values(t, column_choices(t, stat_pages(p).select("path")), payloads.index_close_from_json(p))
 
 
@@ -284,8 +285,12 @@ MACRO_COLUMNS = [
 
 
 def month_dimension(payload_table: DataFrame) -> DataFrame:
-    """All monthly series in one table keyed by month; a month repeated in a source fans out."""
-    t = stat_tables(payload_table)
+    """All monthly series in one table keyed by month; a month repeated in a source fans out.
+
+    The statistics pages are decoded once into a written table that all
+    series read.
+    """
+    t = materialize(stat_tables(payload_table), "stat_tables")
     choices = column_choices(t, stat_pages(payload_table).select("path"))
     series = month_series(t, choices)
     last = monthly_last_values(t, choices, payloads.index_close_from_json(payload_table))

@@ -23,9 +23,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "driverlens") -> SparkSession:
-    """A session with the settings the jobs rely on (UTC clock, adaptive execution)."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "driverlens", driver_memory: str = "16g"
+) -> SparkSession:
+    """A session with the settings the jobs rely on (UTC clock, adaptive execution).
+
+    ``driver_memory`` only matters for local sessions, where the driver JVM
+    is also the executor.
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -97,3 +103,16 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, name: str, out_dir: str | None = None):
+    """Write ``df`` once to the shared folder and read it back.
+
+    Used where one decoded or aggregated input feeds several branches of a
+    job: the work runs once, lineage is cut, and a lost executor re-reads
+    the written table instead of recomputing it.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, name, out_dir)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
