@@ -50,7 +50,7 @@ def price_sheet_table(cells: DataFrame, first_data_row: int = 7) -> DataFrame:
 
     Rows before ``first_data_row`` are banner and header; rows with a blank
     territory code are subtotals and are dropped.  A kept row whose code or
-    index is not a number fails the job.
+    index is not a number fails the job; an empty index cell stays null.
     """
     kept = cells.where(F.col("sheet").rlike(SHEET_NAME) & (F.col("row_no") >= first_data_row)).where(
         F.col("c0").isNotNull() & (F.length(ustrip("c0")) > 0)
@@ -59,8 +59,9 @@ def price_sheet_table(cells: DataFrame, first_data_row: int = 7) -> DataFrame:
     code = F.when(code_text.rlike(r"^[+-]?\d+$"), code_text.try_cast("bigint"))
 
     def strict(c: str, name: str):
+        # A missing cell stays null; text that is not a number fails the job.
         v = parse_locale_number(c)
-        return F.when(v.isNull(), F.raise_error(F.concat(F.lit(f"bad {name} in price sheet "), F.col("sheet"), F.lit(" row "), F.col("row_no").cast("string")))).otherwise(v).cast("double")
+        return F.when(v.isNull() & F.col(c).isNotNull(), F.raise_error(F.concat(F.lit(f"bad {name} in price sheet "), F.col("sheet"), F.lit(" row "), F.col("row_no").cast("string")))).otherwise(v).cast("double")
 
     return kept.select(
         F.regexp_extract("sheet", SHEET_NAME, 2).cast("int").alias("year"),
