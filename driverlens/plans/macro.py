@@ -287,13 +287,15 @@ MACRO_COLUMNS = [
 def month_dimension(payload_table: DataFrame) -> DataFrame:
     """All monthly series in one table keyed by month; a month repeated in a source fans out.
 
-    The statistics pages are decoded once into a written table that all
-    series read.
+    Each decoded input (statistics tables, column choices, series, month-end
+    values, currency means) is written once and read back, so the joins below
+    run over small stored tables instead of re-running the decoders.
     """
     t = materialize(stat_tables(payload_table), "stat_tables")
-    choices = column_choices(t, stat_pages(payload_table).select("path"))
-    series = month_series(t, choices)
-    last = monthly_last_values(t, choices, payloads.index_close_from_json(payload_table))
+    choices = materialize(column_choices(t, stat_pages(payload_table).select("path")), "stat_column_choices")
+    series = materialize(month_series(t, choices), "macro_series")
+    last = materialize(monthly_last_values(t, choices, payloads.index_close_from_json(payload_table)), "macro_last_values")
+    fx = materialize(calendar_means(payloads.fx_rates_from_xml(payload_table)), "fx_calendar_means")
 
     def single(name: str) -> DataFrame:
         return series.where(F.col("series") == name).select("month", F.col("value").alias(name))
@@ -313,7 +315,7 @@ def month_dimension(payload_table: DataFrame) -> DataFrame:
         single("real_income_index"),
         single("ipi_index"),
         pmi_pairs(series),
-        calendar_means(payloads.fx_rates_from_xml(payload_table)),
+        fx,
     ]
     months = reduce(DataFrame.unionByName, [s.select("month") for s in sources]).where(F.col("month").isNotNull()).distinct()
     out = months
