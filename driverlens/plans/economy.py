@@ -17,6 +17,7 @@ from driverlens.operators import enrich
 from driverlens.operators.asof import asof_observations
 from driverlens.operators.dimension import bounded_broadcast
 from driverlens.plans.survey import region_month_scores
+from driverlens.session import materialize
 from driverlens.sources.tables import read_table
 
 
@@ -31,19 +32,20 @@ def feature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return params.select("param", sanitize_label("param").alias("label"))
 
 
-def survey_months(answers: DataFrame) -> DataFrame:
-    return answers.select("year", "month").distinct().select(month_start("year", "month").alias("target"))
-
-
-def balances_asof(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
-    answers = read_table(spark, data_dir, "responses")
-    obs = melt_balances(spark, data_dir)
-    picked = asof_observations(survey_months(answers), obs, direction=direction)
+def balances_for_months(months: DataFrame, observations: DataFrame, direction: str) -> DataFrame:
+    """As-of balance observations for distinct (year, month) rows."""
+    targets = months.select(month_start("year", "month").alias("target")).distinct()
+    picked = asof_observations(targets, observations, direction=direction)
     return picked.select(
         F.year("target").alias("year"), F.month("target").alias("month"), "param", "obs_date", "value"
     )
 
 
+def balances_asof(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
+    answers = read_table(spark, data_dir, "responses").select("year", "month")
+    return balances_for_months(answers, melt_balances(spark, data_dir), direction)
+
+
 def balances_asof_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each survey month and balance label, the observation nearest the first of the month."""
     return balances_asof(spark, data_dir, "nearest")
@@ -134,9 +136,10 @@ def prices_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_month_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and month: mean score, the nearest balance observations and the month's mean rates."""
-    answers = read_table(spark, data_dir, "responses")
-    scores = region_month_scores(answers)
-    nearest = balances_asof_nearest(spark, data_dir)
+    # One pass over the answers: the region-month scores are written once and
+    # the survey months for the as-of targets are read from them.
+    scores = materialize(region_month_scores(read_table(spark, data_dir, "responses")), "region_month_scores")
+    nearest = balances_for_months(scores, melt_balances(spark, data_dir), "nearest")
     fx = fx_monthly_mean(spark, data_dir)
     # Both right-hand sides are month-level dimensions (months x labels, and
     # months), attached to the region-month aggregate behind a size check.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from driverlens.functions.dates import parse_day_first, parse_day_first_or_iso, parse_month_cell
 from driverlens.functions.text import parse_locale_number
 from driverlens.sources import html, payloads
-from driverlens.session import materialize
+from driverlens.session import materialize, output_path
 from driverlens.sources.tables import read_table
 
 STAT_PREFIX = "landing/stat_html/"
@@ -284,7 +284,7 @@ MACRO_COLUMNS = [
 ]
 
 
-def month_dimension(payload_table: DataFrame) -> DataFrame:
+def _month_dimension_and_choices(payload_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All monthly series in one table keyed by month; a month repeated in a source fans out.
 
     Each decoded input (statistics tables, column choices, series, month-end
@@ -321,9 +321,29 @@ def month_dimension(payload_table: DataFrame) -> DataFrame:
     out = months
     for s in sources:
         out = out.join(s.where(F.col("month").isNotNull()), "month", "left")
-    return out.select("month", *MACRO_COLUMNS)
+    return out.select("month", *MACRO_COLUMNS), choices
+
+
+def month_dimension(payload_table: DataFrame) -> DataFrame:
+    """All monthly series in one table keyed by month (see ``_month_dimension_and_choices``)."""
+    return _month_dimension_and_choices(payload_table)[0]
+
 
+def source_rejects(payload_table: DataFrame, choices: DataFrame) -> DataFrame:
+    """Payloads left out of the month dimension: undecodable documents and pages with no usable table."""
+    no_table = choices.where(F.col("table_no").isNull()).select("path", F.lit("no table with the expected headers").alias("reason"))
+    return payloads.fx_rejects(payload_table).unionByName(payloads.index_rejects(payload_table)).unionByName(no_table)
 
-def macro_month_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every monthly macro series from the statistics payloads in one month dimension."""
-    return month_dimension(_payloads(spark, data_dir))
+
+def macro_month_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every monthly macro series from the statistics payloads in one month dimension, written as a table.
+
+    Sources that cannot be decoded contribute nothing and are listed in a
+    rejects table written beside it.
+    """
+    p = _payloads(spark, data_dir)
+    dim, choices = _month_dimension_and_choices(p)
+    path = output_path(spark, "macro_month_table", out_dir)
+    dim.write.mode("overwrite").parquet(path)
+    source_rejects(p, choices).write.mode("overwrite").parquet(path + "_rejects")
+    return spark.read.parquet(path)

@@ -63,6 +63,10 @@ def fx_rejects(payloads: DataFrame) -> DataFrame:
 INDEX_SCHEMA = "history struct<columns: array<string>, data: array<array<string>>>"
 
 
+def index_rejects(payloads: DataFrame) -> DataFrame:
+    return rejects(decode_index_json(payloads))
+
+
 def decode_index_json(payloads: DataFrame) -> DataFrame:
     return payloads.where(F.col("kind") == "index_json").select("path", _decode_json(F.col("body"), INDEX_SCHEMA).alias("_p"))
 
