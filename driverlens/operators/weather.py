@@ -162,8 +162,15 @@ def refresh_weather_summary(spark: SparkSession, answers: DataFrame, regions: Da
     """
     stored = read_stored_summary(spark, table_dir)
     missing = surveyed_keys(answers, regions).join(stored.select("state", "year", "month"), ["state", "year", "month"], "left_anti")
-    new_rows = weather_for_keys(daily, missing).select(*SUMMARY_COLUMNS)
     batch = uuid.uuid4().hex
+    # The missing keys (a few per region and month) are written once, so the
+    # answers are scanned once however often the keys are used below.
+    keys_dir = f"{table_dir.rstrip('/')}/_keys-{batch}"
+    missing.write.mode("errorifexists").parquet(keys_dir)
+    missing = spark.read.parquet(keys_dir)
+    if missing.limit(1).count() == 0:
+        return stored
+    new_rows = weather_for_keys(daily, missing).select(*SUMMARY_COLUMNS)
     staging = f"{table_dir.rstrip('/')}/_staging-{batch}"
     new_rows.write.mode("errorifexists").parquet(staging)
     written = spark.read.parquet(staging)
