@@ -19,45 +19,84 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driverlens.session import materialize
+
 OCCURRENCE = "occurrence"
 
 
-def exact_split(df: DataFrame, seed: int, test_fraction: float = 0.2, bucket_bits: int = 16) -> DataFrame:
+MAX_EDGE_ROWS = 2_000_000
+
+
+def _level(h, level: int, bits: int):
+    """Hash bits ``[bits*level, bits*(level+1))`` counted from the top, as a non-negative number."""
+    shifted = F.shiftrightunsigned(h, 64 - bits * (level + 1))
+    return shifted if level == 0 else shifted.bitwiseAND(F.lit((1 << bits) - 1))
+
+
+def exact_split(df: DataFrame, seed: int, test_fraction: float = 0.2, bucket_bits: int = 16, max_edge_rows: int = MAX_EDGE_ROWS) -> DataFrame:
     """``df`` with ``split`` ('train' or 'test') and ``occurrence`` (1..copies of an identical row).
 
     Exactly ``ceil(test_fraction * n)`` rows are 'test'.  ``(content,
     occurrence)`` identifies each output row, which later steps use as a
     deterministic row key.
+
+    The cut is located level by level on the content hash: per-bucket counts
+    of the top ``bucket_bits`` bits (at most 2^bits small rows reach the
+    driver) give the bucket holding the boundary; while that bucket still
+    holds more than ``max_edge_rows`` distinct rows, its next ``bucket_bits``
+    bits are counted the same way.  Only the final, bounded bucket is ranked.
     """
     cols = df.columns
     quoted = [F.col(f"`{c}`") for c in cols]
     counted = df.groupBy(*quoted).agg(F.count("*").alias("_m"))
-    h = F.xxhash64(F.lit(int(seed)), *quoted)
-    counted = counted.withColumn("_h", h).withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits))
-
-    per_bucket = sorted((int(r["_b"]), int(r["m"])) for r in counted.groupBy("_b").agg(F.sum("_m").alias("m")).collect())
-    n = sum(m for _, m in per_bucket)
-    k = math.ceil(test_fraction * n - 1e-9) if n else 0
-
-    cum = 0
-    boundary, need = None, 0
-    for b, m in per_bucket:
-        if cum + m >= k and k > cum:
-            boundary, need = b, k - cum
+    # Written once: every level below and the final marking read it.
+    counted = materialize(counted.withColumn("_h", F.xxhash64(F.lit(int(seed)), *quoted)), "split_counts")
+
+    need = None
+    path: list[int] = []
+    scope = counted
+    for level in range(64 // bucket_bits):
+        bucket = _level(F.col("_h"), level, bucket_bits)
+        per_bucket = sorted(
+            (int(r["b"]), int(r["m"]), int(r["d"]))
+            for r in scope.groupBy(bucket.alias("b")).agg(F.sum("_m").alias("m"), F.count("*").alias("d")).collect()
+        )
+        if need is None:
+            total = sum(m for _, m, _ in per_bucket)
+            need = math.ceil(test_fraction * total - 1e-9) if total else 0
+            if need == 0:
+                break
+        cum = 0
+        for b, m, d in per_bucket:
+            if cum + m >= need:
+                break
+            cum += m
+        path.append(b)
+        need -= cum
+        scope = scope.where(bucket == F.lit(b))
+        if d <= max_edge_rows:
             break
-        cum += m
-    if boundary is None:
-        # k == 0: no test rows.  Mark every bucket as after the boundary.
-        boundary, need = -1, 0
-
-    rest = counted.where(F.col("_b") != F.lit(boundary)).withColumn(
-        "_test", F.when(F.col("_b") < F.lit(boundary), F.col("_m")).otherwise(F.lit(0))
-    )
-    edge = counted.where(F.col("_b") == F.lit(boundary))
-    w = Window.partitionBy("_b").orderBy(F.col("_h"), *quoted).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_m").over(w), F.lit(0))
-    edge = edge.withColumn("_test", F.greatest(F.lit(0), F.least(F.col("_m"), F.lit(need) - before)))
-    marked = rest.unionByName(edge)
+
+    # Rows before the boundary path at some level are test, after it train;
+    # rows on the whole path are ranked by hash within the final bucket.
+    test = None
+    for level, b in enumerate(path):
+        bucket = _level(F.col("_h"), level, bucket_bits)
+        test = (F.when(bucket < F.lit(b), F.col("_m")).when(bucket > F.lit(b), F.lit(0)) if test is None
+                else test.when(bucket < F.lit(b), F.col("_m")).when(bucket > F.lit(b), F.lit(0)))
+    on_path = F.lit(True)
+    for level, b in enumerate(path):
+        on_path = on_path & (_level(F.col("_h"), level, bucket_bits) == F.lit(b))
+
+    if not path:
+        marked = counted.withColumn("_test", F.lit(0).cast("bigint"))
+    else:
+        rest = counted.where(~on_path).withColumn("_test", test.otherwise(F.lit(0)))
+        edge = counted.where(on_path).withColumn("_edge", F.lit(0))
+        w = Window.partitionBy("_edge").orderBy(F.col("_h"), *quoted).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum("_m").over(w), F.lit(0))
+        edge = edge.withColumn("_test", F.greatest(F.lit(0), F.least(F.col("_m"), F.lit(need) - before))).drop("_edge")
+        marked = rest.unionByName(edge)
 
     out = marked.withColumn(OCCURRENCE, F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))))
     out = out.withColumn("split", F.when(F.col(OCCURRENCE) <= F.col("_test"), F.lit("test")).otherwise(F.lit("train")))

@@ -271,3 +271,14 @@ def test_period_keys(spark):
     got = {r["month"]: r for r in period_keys_of(ym).collect()}
     assert (got[1]["prev_year"], got[1]["prev_month"], got[1]["key_dot"], got[1]["key_slash"], got[1]["key_iso"]) == (2023, 12, "1.2024", "1/2024", "2024-01")
     assert got[12]["last_day"] == dt.date(2024, 12, 31)
+
+
+def test_exact_split_refinement_levels_agree(spark):
+    # Many copies of a few rows plus distinct rows; 4-bit buckets and a tiny
+    # edge bound force the boundary to be narrowed over several levels.
+    df = spark.range(5000).selectExpr("id % 1500 AS row_id", "CAST(id % 7 AS DOUBLE) AS nps")
+    one = exact_split(df, 42, 0.2)
+    many = exact_split(df, 42, 0.2, bucket_bits=4, max_edge_rows=5)
+    key = lambda d: sorted(tuple(r) for r in d.select("row_id", "nps", "occurrence", "split").collect())
+    assert key(one) == key(many)
+    assert many.where("split = 'test'").count() == 1000
