@@ -136,10 +136,13 @@ def _safe_name(label: str) -> str:
 def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, prices_by: str = "region") -> DataFrame:
     """The full feature table: balances, prices, key rate, rates and weather; complete columns only; region one-hot.
 
-    Month- and region-level inputs are combined into dimensions first, so the
-    answers meet two broadcasts (by month, and by region-month) and one
-    profiling pass decides which columns survive.  Prices come by aliased
-    region name (``prices_by="region"``) or territory code (``"code"``).
+    Each input is reduced to its join key first (balances to one row per survey
+    month, prices to one row per period and name, rates to one row per month,
+    weather to one row per region-month) and attached with a size-checked
+    broadcast, so the answers are scanned once and never shuffled; the
+    enriched table is written, and one profiling pass over it decides which
+    columns survive.  Prices come by aliased region name
+    (``prices_by="region"``) or territory code (``"code"``).
     """
     answers = read_table(spark, data_dir, "responses")
     prices = enrich.price_sheet_table(read_table(spark, data_dir, "price_sheets"))

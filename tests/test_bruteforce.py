@@ -1,4 +1,4 @@
-"""Jobs without reference SQL checked against plain-Python versions on the sf0.01 and odd tables."""
+"""Jobs without a SQL statement of their result checked against plain-Python versions on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -86,15 +86,18 @@ def test_prices_by_region(spark, data_root, folder_name):
     aliases = _pdf(folder, "region_aliases")
     by_year = {(a.name, int(a.year)): a.alias for a in aliases.itertuples() if not pd.isna(a.year)}
     any_year = {a.name: a.alias for a in aliases.itertuples() if pd.isna(a.year)}
+    by_period: dict[tuple[int, int], list] = {}
+    for row in prices:
+        by_period.setdefault((row[0], row[1]), []).append(row)
     got = economy.prices_by_region(spark, folder).collect()
-    for r in got[:3000]:
+    for r in got:
         state = r["state"]
         if state is None:
             assert r["cpi"] is None and r["matched_name"] is None
             continue
         name = by_year.get((state, r["year"]), any_year.get(state, state))
         assert r["matched_name"] == name
-        same = [p for p in prices if p[0] == r["year"] and p[1] == r["month"]]
+        same = by_period.get((r["year"], r["month"]), [])
         first = sorted(p for p in same if p[3] is not None and p[3].strip() == name)
         second = sorted(p for p in same if p[3] is not None and " ".join(p[3].split()) == name)
         pick = (first or second or [None])[0]
