@@ -85,8 +85,13 @@ def score_texts(text: Column, classifier_factory: Callable[[], Classifier] = lex
     return _score(text)
 
 
-def score_sentiment(texts: DataFrame, text_col: str = "text", classifier_factory: Callable[[], Classifier] = lexicon_classifier) -> DataFrame:
+def score_sentiment(
+    texts: DataFrame,
+    text_col: str = "text",
+    classifier_factory: Callable[[], Classifier] = lexicon_classifier,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
     """Add ``scores`` and ``positivity`` = round(p_positive - p_negative, 4) to a table of texts."""
     ship_package(texts.sparkSession)
-    scored = texts.withColumn("scores", score_texts(F.col(text_col), classifier_factory))
+    scored = texts.withColumn("scores", score_texts(F.col(text_col), classifier_factory, batch_size))
     return scored.withColumn("positivity", polarity("scores"))

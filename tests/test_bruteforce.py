@@ -162,3 +162,45 @@ def test_news_published_at_forms(spark, data_root, folder_name):
             assert r["month"] == dt.date(moscow.year, moscow.month, 1)
         else:
             assert r["month"] is None
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_collect_search_news(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    cards = news.news_from_search_pages(spark, folder).collect()
+    start = dt.date(2024, 1, 1)
+    rows = []
+    for c in cards:
+        if c["published_at"] is not None:
+            day = (c["published_at"] + dt.timedelta(hours=3)).date()
+        else:
+            day = c["fetched_at"].date()
+        if day < start:
+            continue
+        rows.append(((c["fetched_at"], c["path"], c["card_no"]), c["url"], (day - start).days // 7))
+    rows.sort(key=lambda r: r[0])
+    seen, per_bucket, kept = set(), {}, {}
+    for order, url, bucket in rows:
+        if url in seen:
+            continue
+        seen.add(url)
+        if per_bucket.get(bucket, 0) < 20:
+            per_bucket[bucket] = per_bucket.get(bucket, 0) + 1
+            kept[url] = bucket
+    got = {r["url"]: r["bucket"] for r in news.collect_search_news(spark, folder).collect()}
+    assert got == kept
+
+
+def test_score_sentiment_contract(spark, sf001):
+    from driverlens.operators.sentiment import LexiconClassifier, score_sentiment
+
+    texts = news.article_texts(spark, sf001).select("url", "text")
+    a = {r["url"] + str(i): r for i, r in enumerate(score_sentiment(texts).orderBy("url", "text").collect())}
+    one_by_one = score_sentiment(texts, classifier_factory=LexiconClassifier, batch_size=1)
+    b = {r["url"] + str(i): r for i, r in enumerate(one_by_one.orderBy("url", "text").collect())}
+    assert a.keys() == b.keys()
+    for k, r in a.items():
+        assert set(r["scores"]) == {"negative", "neutral", "positive"}
+        assert -1 <= r["positivity"] <= 1
+        assert r["positivity"] == round(r["scores"]["positive"] - r["scores"]["negative"], 4)
+        assert r["scores"] == pytest.approx(b[k]["scores"])
