@@ -204,3 +204,52 @@ def test_score_sentiment_contract(spark, sf001):
         assert -1 <= r["positivity"] <= 1
         assert r["positivity"] == round(r["scores"]["positive"] - r["scores"]["negative"], 4)
         assert r["scores"] == pytest.approx(b[k]["scores"])
+
+
+def test_collect_api_news_window(spark, sf001):
+    feed = pd.read_parquet(os.path.join(sf001, "feed_payloads.parquet"))
+    landed = feed[feed["feed"].isin(["newsapi", "rss"])]
+    as_of = (landed["fetched_at"].max() - pd.Timedelta(hours=3)).to_pydatetime()
+    items = news.news_from_api_json(spark, sf001).collect() + news.news_from_rss(spark, sf001).collect()
+    lo = as_of - dt.timedelta(days=14)
+    want = sorted(
+        (r["url"], r["published_at"].strftime("%d.%m.%Y %H:%M"))
+        for r in items
+        if r["published_at"] is not None and lo <= r["published_at"] <= as_of
+    )
+    got = sorted((r["url"], r["date"]) for r in news.collect_api_news(spark, sf001).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_recent_articles_window(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    rows = [r for r in news.news_published_at(spark, folder).collect() if r["published_at"] is not None]
+    as_of = max(r["published_at"] for r in rows)
+    want = sorted(r["url"] for r in rows if as_of - dt.timedelta(days=14) <= r["published_at"] <= as_of)
+    got = sorted(r["url"] for r in news.recent_articles(spark, folder).collect())
+    assert got == want
+
+
+def test_month_dimension_fan_out(spark, sf001):
+    from driverlens.plans import macro
+
+    series = macro.macro_month_series(spark, sf001).collect()
+    dim = macro.macro_month_table(spark, sf001).collect()
+    per_month: dict = {}
+    for r in dim:
+        per_month[r["month"]] = per_month.get(r["month"], 0) + 1
+    counts: dict = {}
+    for r in series:
+        counts.setdefault(r["series"], {}).setdefault(r["month"], 0)
+        counts[r["series"]][r["month"]] += 1
+    pmi = {r["month"]: 0 for r in macro.pmi_outer_align(spark, sf001).collect()}
+    for r in macro.pmi_outer_align(spark, sf001).collect():
+        pmi[r["month"]] += 1
+    for month, n in per_month.items():
+        want = 1
+        for name in ("m2", "unemp_rate", "real_income_index", "ipi_index", "trade_export"):
+            want *= max(1, counts.get(name, {}).get(month, 0))
+        want *= max(1, pmi.get(month, 0))
+        assert n == want, month
+    assert None not in per_month
