@@ -99,3 +99,13 @@ def numeric_candidates(df: DataFrame, exclude: list[str] = ()) -> list[str]:
     if not kept:
         raise ValueError("no numeric candidate column with two distinct values")
     return kept
+
+
+def resolve_target(df: DataFrame, target_col: str | None = None, fallbacks: tuple[str, ...] = ("nps", "target")) -> tuple[DataFrame, str]:
+    """The target column: the given one, else the first fallback present; cast to double, rows without one dropped."""
+    candidates = [target_col] if target_col else list(fallbacks)
+    name = next((c for c in candidates if c in df.columns), None)
+    if name is None:
+        raise ValueError(f"target column missing: tried {candidates}")
+    typed = df.withColumn(name, F.col(f"`{name}`").try_cast("double"))
+    return typed.where(F.col(f"`{name}`").isNotNull()), name

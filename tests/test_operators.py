@@ -282,3 +282,12 @@ def test_exact_split_refinement_levels_agree(spark):
     key = lambda d: sorted(tuple(r) for r in d.select("row_id", "nps", "occurrence", "split").collect())
     assert key(one) == key(many)
     assert many.where("split = 'test'").count() == 1000
+
+
+def test_resolve_target(spark):
+    df = spark.createDataFrame([("1", 2.0), ("x", 3.0), (None, 4.0)], "target string, other double")
+    out, name = columns.resolve_target(df)
+    assert name == "target" and [r["target"] for r in out.collect()] == [1.0]
+    assert columns.resolve_target(df, "other")[1] == "other"
+    with pytest.raises(ValueError):
+        columns.resolve_target(df.drop("target"))
