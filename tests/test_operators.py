@@ -291,3 +291,15 @@ def test_resolve_target(spark):
     assert columns.resolve_target(df, "other")[1] == "other"
     with pytest.raises(ValueError):
         columns.resolve_target(df.drop("target"))
+
+
+def test_bucketed_ranks_equal_window_ranks(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(k, float(rnd.randint(0, 300)), rnd.randint(1, 3)) for k in ("a", "b") for _ in range(2000)]
+    df = spark.createDataFrame(rows, "k string, v double, c long")
+    plain = sorted(tuple(r) for r in stats.average_ranks(df, "k", "v", "c").collect())
+    bucketed = sorted(tuple(r) for r in stats.average_ranks(df, "k", "v", "c", max_window_values=10, buckets=16).collect())
+    assert [r[:2] for r in plain] == [r[:2] for r in bucketed]
+    assert [r[2] for r in plain] == pytest.approx([r[2] for r in bucketed])
