@@ -303,3 +303,30 @@ def test_bucketed_ranks_equal_window_ranks(spark):
     bucketed = sorted(tuple(r) for r in stats.average_ranks(df, "k", "v", "c", max_window_values=10, buckets=16).collect())
     assert [r[:2] for r in plain] == [r[:2] for r in bucketed]
     assert [r[2] for r in plain] == pytest.approx([r[2] for r in bucketed])
+
+
+def test_table_file_round_trips(spark):
+    import os
+    import tempfile
+
+    from driverlens.sources.io import infer_format, read_table_file, write_table_file
+
+    # A made-up table with a quoted comma, a line break inside a field, Cyrillic text and a null.
+    df = spark.createDataFrame([(1, "a, \"b\"", "строка\nдва"), (2, None, "x")], "id int, s string, t string")
+    folder = tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir"))
+    for ext in ("parquet", "json", "csv"):
+        uri = os.path.join(folder, f"table.{ext}")
+        write_table_file(df, uri)
+        back = read_table_file(spark, uri, schema=df.schema, multi_line=(ext != "parquet"))
+        assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect()), ext
+    assert infer_format("s3a://bucket/x/Data.CSV") == "csv"
+    with pytest.raises(ValueError):
+        infer_format("x.xlsx")
+
+
+def test_drop_empty_columns_and_candidates(spark):
+    df = spark.createDataFrame([(1, None, 2.0, True, "a"), (2, None, 2.0, False, "b")], "a int, b double, c double, d boolean, e string")
+    assert columns.drop_empty_columns(df).columns == ["a", "c", "d", "e"]
+    assert columns.numeric_candidates(df, ["a"]) == ["d"]
+    with pytest.raises(ValueError):
+        columns.numeric_candidates(df.select("c", "e"))
