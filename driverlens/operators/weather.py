@@ -169,14 +169,21 @@ def refresh_weather_summary(spark: SparkSession, answers: DataFrame, regions: Da
     missing.write.mode("errorifexists").parquet(keys_dir)
     missing = spark.read.parquet(keys_dir)
     if missing.limit(1).count() == 0:
+        fs, keys_path = _fs(spark, keys_dir)
+        fs.delete(keys_path, True)
         return stored
     new_rows = weather_for_keys(daily, missing).select(*SUMMARY_COLUMNS)
     staging = f"{table_dir.rstrip('/')}/_staging-{batch}"
     new_rows.write.mode("errorifexists").parquet(staging)
     written = spark.read.parquet(staging)
+    fs, src = _fs(spark, staging)
     if written.limit(1).count() > 0:
-        fs, src = _fs(spark, staging)
         _, dst = _fs(spark, f"{table_dir.rstrip('/')}/batch={batch}")
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not commit weather summary batch {batch}")
+    else:
+        fs.delete(src, True)
+    # The key list was made by this run; it is not part of the table.
+    _, keys_path = _fs(spark, keys_dir)
+    fs.delete(keys_path, True)
     return read_stored_summary(spark, table_dir)
