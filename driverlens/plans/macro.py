@@ -335,6 +335,22 @@ def source_rejects(payload_table: DataFrame, choices: DataFrame) -> DataFrame:
     return payloads.fx_rejects(payload_table).unionByName(payloads.index_rejects(payload_table)).unionByName(no_table)
 
 
+def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored payload a decoding job leaves out, with the reason: currency, index, weather,
+    news-API and RSS bodies that do not parse, weather and news-API error responses, and statistics
+    pages without a table carrying the expected headers."""
+    p = _payloads(spark, data_dir)
+    feed = read_table(spark, data_dir, "feed_payloads")
+    choices = column_choices(stat_tables(p), stat_pages(p).select("path"))
+    out = (
+        source_rejects(p, choices)
+        .unionByName(payloads.weather_rejects(p))
+        .unionByName(payloads.news_api_rejects(feed))
+        .unionByName(payloads.rss_rejects(feed))
+    )
+    return out.select("path", "reason")
+
+
 def macro_month_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every monthly macro series from the statistics payloads in one month dimension, written as a table.
 

@@ -162,7 +162,17 @@ def news_from_api_json(payloads: DataFrame) -> DataFrame:
 
 
 def news_api_rejects(payloads: DataFrame) -> DataFrame:
-    return rejects(decode_news_api(payloads))
+    """News-API bodies that do not parse, and responses whose status is not ok."""
+    d = decode_news_api(payloads)
+    errors = d.where(F.col(f"_p.{CORRUPT}").isNull() & ~F.coalesce(F.col("_p.status") == "ok", F.lit(False)))
+    return rejects(d).unionByName(errors.select("path", F.lit("error response").alias("reason")))
+
+
+def weather_rejects(payloads: DataFrame) -> DataFrame:
+    """Weather bodies that do not parse or carry no daily arrays (error responses)."""
+    d = payloads.where(F.col("kind") == "weather_json").select("path", _decode_json(F.col("body"), WEATHER_SCHEMA).alias("_p"))
+    empty = d.where(F.col(f"_p.{CORRUPT}").isNull() & F.col("_p.daily").isNull())
+    return rejects(d).unionByName(empty.select("path", F.lit("no daily data").alias("reason")))
 
 
 # ---------------------------------------------------------------- RSS
