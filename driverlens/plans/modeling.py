@@ -97,6 +97,17 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(base + "/metrics")
 
 
+def forest_test_sample(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """Truth and prediction of the first test answers by row id, from the saved and reloaded forest."""
+    info = trained_forest(spark, data_dir)
+    model, features = RF.load_forest(info["path"])
+    test = split_model_table(spark, data_dir).where(F.col("split") == "test")
+    scored = RF.score(model, test, features, keep=["row_id", TARGET])
+    return scored.orderBy("row_id", "prediction").limit(rows).select(
+        "row_id", F.col(TARGET).alias("y_true"), F.col("prediction").alias("y_pred")
+    )
+
+
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each feature of the fitted forest, ranked."""
     info = trained_forest(spark, data_dir)
