@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driverlens.session import checkpoint_root
-from driverlens.streaming.files import stream_path
+from driverlens.streaming.files import default_state_dir, stream_path
 from driverlens.sources.tables import NEWS, _nullable, table_path
 
 COLUMNS = ["url", "fetched_at", "feed", "source", "title", "date_text"]
@@ -42,5 +41,6 @@ def run_url_dedup_stream(spark: SparkSession, source_path: str, state_dir: str,
 
 def news_url_dedup_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One row per distinct article url, emitted once as news rows stream in."""
-    state_dir = state_dir or f"{checkpoint_root(spark)}/streams/news_url_dedup"
-    return run_url_dedup_stream(spark, table_path(data_dir, "news"), state_dir)
+    source = table_path(data_dir, "news")
+    state_dir = state_dir or default_state_dir(spark, "news_url_dedup", source)
+    return run_url_dedup_stream(spark, source, state_dir)

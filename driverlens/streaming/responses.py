@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driverlens.session import checkpoint_root
-from driverlens.streaming.files import stream_path
+from driverlens.streaming.files import default_state_dir, stream_path
 from driverlens.sources.tables import _nullable, RESPONSES, table_path
 
 KEYS = ["state", "year", "month"]
@@ -63,5 +62,6 @@ def run_region_month_stream(
 
 def responses_region_month_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Region-month mean scores maintained from the answers read as a stream."""
-    state_dir = state_dir or f"{checkpoint_root(spark)}/streams/responses_region_month"
-    return run_region_month_stream(spark, table_path(data_dir, "responses"), state_dir)
+    source = table_path(data_dir, "responses")
+    state_dir = state_dir or default_state_dir(spark, "responses_region_month", source)
+    return run_region_month_stream(spark, source, state_dir)
