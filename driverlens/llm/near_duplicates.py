@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from driverlens.llm.components import connected_components
 from driverlens.llm.hashing import constants, mix, shingle_set
+from driverlens.llm.membership import likely_members
 from driverlens.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
@@ -183,7 +184,8 @@ def near_duplicate_groups(
             "hub", "doc_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
         )
     )
-    links = _links(cells.join(texts, "doc_id"), shingle_words, percent)
+    compared = likely_members(texts, members, "doc_id")
+    links = _links(cells.join(compared, "doc_id"), shingle_words, percent)
     components = connected_components(links)
 
     return (
