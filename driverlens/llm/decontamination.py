@@ -43,7 +43,10 @@ def _shingles(words: str, size: int) -> Column:
     """Every run of ``size`` words of the array column ``words``, joined by spaces."""
     if size == 1:
         return F.col(words)
-    runs = F.transform(F.col(words), lambda _, i: F.concat_ws(" ", F.slice(F.col(words), i + 1, size)))
+    # single words are read by position; slice() would copy the whole array every time
+    runs = F.transform(
+        F.col(words), lambda word, i: F.concat_ws(" ", word, *(F.get(F.col(words), i + k) for k in range(1, size)))
+    )
     return F.slice(runs, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
 
 
@@ -79,7 +82,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, half: int) -> DataFrame:
     # At most `half` sizes: one, unless the benchmark has items shorter than a shingle.
     for size in sorted(row["size"] for row in known.select("size").distinct().collect()):
         runs = words.select("doc_id", F.size("words").alias("n_words"), _shingles("words", size).alias("runs"))
-        runs = runs.select("doc_id", "n_words", F.posexplode("runs").alias("position", "shingle"))
+        # posexplode() would make Spark test for empty arrays first, splitting the text again for every word
+        runs = runs.select("doc_id", "n_words", F.posexplode_outer("runs").alias("position", "shingle"))
         found = found.unionByName(runs.join(known.where(F.col("size") == size).drop("size"), "shingle"))
     found = materialize(found.distinct(), "document_shingles")
 
