@@ -19,6 +19,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driverlens.llm.membership import without_ids
 from driverlens.session import materialize
 
 WINDOW_WORDS = 10
@@ -157,7 +158,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     """``docs`` without the documents that hold a window of benchmark text; all columns pass."""
     windows = materialize(_windows(items, window), "benchmark_windows")
     hit = _occurrences(docs, windows, (window + 1) // 2).select("doc_id").distinct()
-    return docs.join(materialize(hit, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, materialize(hit, "contaminated"), "doc_id")
 
 
 def benchmark_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from driverlens.llm.components import connected_components
 from driverlens.llm.hashing import constants, mix, shingle_set
-from driverlens.llm.membership import likely_members
+from driverlens.llm.membership import likely_members, without_ids
 from driverlens.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
@@ -211,9 +211,9 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     groups = materialize(near_duplicate_groups(docs, **options).select("doc_id", "kept"), "near_duplicate_groups")
     repeated = groups.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
     repeated = materialize(repeated, "repeated_ids")
-    distinct = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    distinct = without_ids(docs, materialize(groups.where("not kept").select("doc_id"), "dropped_ids"), "doc_id")
     if repeated.isEmpty():
-        return distinct.select(docs.columns)
+        return distinct
     once = distinct.join(repeated, "doc_id", "left_anti")
     return once.unionByName(distinct.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
