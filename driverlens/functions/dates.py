@@ -91,8 +91,8 @@ def parse_iso_utc(text: Column | str) -> Column:
 
 
 def parse_rfc822(text: Column | str) -> Column:
-    """``EEE, dd MMM yyyy HH:mm:ss +hhmm`` with English months, shifted by its offset."""
-    s = _col(text)
+    """``EEE, dd MMM yyyy HH:mm:ss`` with English months and an offset: ``+hhmm``, ``GMT``, ``UT``, ``UTC`` or ``Z``."""
+    s = F.regexp_replace(_col(text), " (?:GMT|UTC?|Z)$", " +0000")
     rx = r"^[A-Za-z]{3}, (\d{1,2}) ([A-Za-z]{3}) (\d{4}) (\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})$"
     ok = s.rlike(rx)
     day, mon, year, hh, mm, ss = (F.regexp_extract(s, rx, i) for i in range(1, 7))

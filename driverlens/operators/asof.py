@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_TARGETS = 100_000
-
 
 def _ceil_month(d):
     first = F.trunc(d, "month")
@@ -59,17 +57,11 @@ def asof_observations(
     )
     series = obs.select("_series").distinct()
 
-    # The output is one row per distinct target month and series; the target
-    # months are few (one per surveyed month), checked, and inlined as a literal.
-    months = [r[0] for r in targets.select(F.col(target_col)).distinct().limit(MAX_TARGETS + 1).collect()]
-    if len(months) > MAX_TARGETS:
-        raise ValueError(f"more than {MAX_TARGETS} distinct target dates")
-    if any(m is not None and m.day != 1 for m in months):
+    months = targets.select(F.col(target_col).cast("date").alias("_m")).where("_m is not null").distinct()
+    if not months.where(F.dayofmonth("_m") != 1).isEmpty():
         raise ValueError("as-of targets must be first days of months")
-    months = sorted(m for m in months if m is not None)
-    grid = series.withColumn(
-        "_m", F.explode(F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<date>"))
-    ).withColumn("_is_target", F.lit(True))
+    # The result has a row for every month and series, and so does this grid.
+    grid = series.crossJoin(months).withColumn("_is_target", F.lit(True))
     candidates = back.join(fwd, ["_series", "_m"], "full").withColumn("_is_target", F.lit(False))
     cells = grid.unionByName(candidates, allowMissingColumns=True)
 

@@ -54,20 +54,11 @@ def one_hot_levels(df: DataFrame, col: str = "state", prefix: str | None = None)
     )
 
 
-MAX_LEVELS = 10_000
-
-
-def one_hot(df: DataFrame, col: str = "state", levels: list[str] | None = None, prefix: str | None = None, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Replace ``col`` by one boolean column per level; a null sets all false; no level is dropped.
-
-    Each level becomes a column, so more than ``max_levels`` levels is an error rather than a table
-    too wide to plan.
-    """
+def one_hot(df: DataFrame, col: str = "state", levels: list[str] | None = None, prefix: str | None = None) -> DataFrame:
+    """Replace ``col`` by one boolean column per level; a null sets all false; no level is dropped."""
     prefix = f"{col}_" if prefix is None else prefix
     if levels is None:
-        found = df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).limit(max_levels + 1).collect()
-        if len(found) > max_levels:
-            raise ValueError(f"{col} has more than {max_levels} levels to encode")
+        found = df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()
         levels = [r[0] for r in found]
     flags = [F.coalesce(F.col(col) == F.lit(v), F.lit(False)).alias(prefix + v) for v in levels]
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c != col], *flags)

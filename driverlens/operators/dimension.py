@@ -1,32 +1,18 @@
 """Joining small dimensions onto the large answer table.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; above the bound the join is left to a shuffle join, which adaptive
-execution can still turn into a broadcast or split for skewed keys.  The
-answer table is therefore never shuffled just to attach a few month- or
-region-level columns.
+A dimension is aggregated to its key and written once.  Spark then knows its
+size in bytes and broadcasts it if it is below
+``spark.sql.autoBroadcastJoinThreshold``; a larger one is joined by a shuffle,
+in which adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Dimensions here are keyed by month, region or region-month; a few hundred
-# thousand rows of a few dozen columns stay well below executor memory.
-MAX_BROADCAST_ROWS = 2_000_000
+from driverlens.session import materialize
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The count runs one job over the dimension only; callers pass dimensions
-    that are already aggregated, so the check is cheap next to the fact scan.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def attach(facts: DataFrame, dim: DataFrame, keys: list[str], how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left-join an aggregated dimension onto the facts by equal keys (null keys never match)."""
-    return facts.join(bounded_broadcast(dim, max_rows), on=keys, how=how)
+def stored_dimension(dim: DataFrame) -> DataFrame:
+    """``dim`` as a stored table, for joins that should follow its true size."""
+    return materialize(dim, "dimension")

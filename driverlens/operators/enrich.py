@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driverlens.functions.dates import month_start, period_key_dot
 from driverlens.functions.text import collapse_space, parse_locale_number, ustrip
-from driverlens.operators.dimension import bounded_broadcast
+from driverlens.operators.dimension import stored_dimension
 from driverlens.sources.tables import CURRENCIES, DATE_COLUMN
 
 PRICE_COLUMNS = ["cpi", "food", "non_food", "services"]
@@ -58,21 +58,21 @@ def price_sheet_table(cells: DataFrame, first_data_row: int = 7) -> DataFrame:
     code_text = ustrip("c0")
     code = F.when(code_text.rlike(r"^[+-]?\d+$"), code_text.try_cast("bigint"))
 
-    def strict(c: str, name: str):
-        # A missing cell stays null; text that is not a number fails the job.
-        v = parse_locale_number(c)
-        return F.when(v.isNull() & F.col(c).isNotNull(), F.raise_error(F.concat(F.lit(f"bad {name} in price sheet "), F.col("sheet"), F.lit(" row "), F.col("row_no").cast("string")))).otherwise(v).cast("double")
+    # Checked in a filter, which runs whichever columns are read later.  A missing index stays null.
+    indices = {"c2": "cpi", "c3": "food", "c4": "non_food", "c5": "services"}
+    problem = F.when(code.isNull(), "territory code")
+    for cell, name in indices.items():
+        problem = problem.when(F.col(cell).isNotNull() & parse_locale_number(cell).isNull(), name)
+    where = F.concat(F.lit(" in price sheet "), F.col("sheet"), F.lit(" row "), F.col("row_no").cast("string"))
+    failure = F.raise_error(F.concat(F.lit("bad "), problem, where)).cast("boolean")
 
-    return kept.select(
+    return kept.where(F.when(problem.isNotNull(), failure).otherwise(True)).select(
         F.regexp_extract("sheet", SHEET_NAME, 2).cast("int").alias("year"),
         F.regexp_extract("sheet", SHEET_NAME, 1).cast("int").alias("month"),
         F.col("row_no"),
-        F.when(code.isNull(), F.raise_error(F.concat(F.lit("bad territory code in price sheet "), F.col("sheet"), F.lit(" row "), F.col("row_no").cast("string")))).otherwise(code).cast("bigint").alias("code"),
+        code.alias("code"),
         F.col("c1").alias("name"),
-        strict("c2", "cpi").alias("cpi"),
-        strict("c3", "food").alias("food"),
-        strict("c4", "non_food").alias("non_food"),
-        strict("c5", "services").alias("services"),
+        *(parse_locale_number(cell).cast("double").alias(name) for cell, name in indices.items()),
     )
 
 
@@ -85,7 +85,7 @@ def _first_row(prices: DataFrame, keys: list[str]) -> DataFrame:
 def prices_by_code(answers: DataFrame, prices: DataFrame) -> DataFrame:
     """Attach the four indices of the answer's period and territory code (first row wins)."""
     dim = _first_row(prices.where(F.col("code").isNotNull()), ["year", "month", "code"])
-    return answers.join(bounded_broadcast(dim), ["year", "month", "code"], "left")
+    return answers.join(stored_dimension(dim), ["year", "month", "code"], "left")
 
 
 def matched_region_name(answers: DataFrame, aliases: DataFrame, state_col: str = "state") -> DataFrame:
@@ -98,10 +98,10 @@ def matched_region_name(answers: DataFrame, aliases: DataFrame, state_col: str =
         F.col("name").alias("_a_name"), F.col("alias").alias("_a_alias")
     )
     out = answers.join(
-        bounded_broadcast(by_year),
+        stored_dimension(by_year),
         (F.col(state_col) == F.col("_ay_name")) & (F.col("year") == F.col("_ay_year")),
         "left",
-    ).join(bounded_broadcast(any_year), F.col(state_col) == F.col("_a_name"), "left")
+    ).join(stored_dimension(any_year), F.col(state_col) == F.col("_a_name"), "left")
     return out.withColumn("matched_name", F.coalesce("_ay_alias", "_a_alias", state_col)).drop(
         "_ay_name", "_ay_year", "_ay_alias", "_a_name", "_a_alias"
     )
@@ -121,7 +121,7 @@ def region_price_dimension(prices: DataFrame) -> DataFrame:
 def prices_by_region(answers: DataFrame, aliases: DataFrame, prices: DataFrame, state_col: str = "state") -> DataFrame:
     """Attach indices by aliased region name: trimmed sheet name first, space-collapsed second."""
     named = matched_region_name(answers, aliases, state_col)
-    dim = bounded_broadcast(region_price_dimension(prices))
+    dim = stored_dimension(region_price_dimension(prices))
     joined = named.join(
         dim,
         (named["year"] == dim["year"]) & (named["month"] == dim["month"]) & (named["matched_name"] == dim["name_key"]),
@@ -137,7 +137,7 @@ def key_rate_join(answers: DataFrame, key_rate: DataFrame) -> DataFrame:
     rate_cols = [c for c in key_rate.columns if c != "period"]
     dim = key_rate.select(F.col("period").alias("_period"), *rate_cols)
     keyed = answers.withColumn("_period", period_key_dot("year", "month"))
-    return keyed.join(bounded_broadcast(dim), "_period", "left").drop("_period")
+    return keyed.join(stored_dimension(dim), "_period", "left").drop("_period")
 
 
 # ---------------------------------------------------------------- exchange rates
@@ -153,4 +153,4 @@ def fx_month_join(answers: DataFrame, fx_monthly: DataFrame, currencies: list[st
     """Attach the month's mean rates to each answer; a month without rates gives nulls."""
     dim = fx_monthly.select(F.col("month").alias("_fx_month"), *currencies)
     keyed = answers.withColumn("_fx_month", month_start("year", "month"))
-    return keyed.join(bounded_broadcast(dim), "_fx_month", "left").drop("_fx_month")
+    return keyed.join(stored_dimension(dim), "_fx_month", "left").drop("_fx_month")

@@ -61,6 +61,12 @@ class LexiconClassifier:
         return out
 
 
+def cut_text(text: str | None, max_tokens: int = MAX_TOKENS) -> str:
+    """The text up to the end of its ``max_tokens``-th word."""
+    ends = [m.end() for _, m in zip(range(max_tokens + 1), _WORD.finditer(text or ""))]
+    return (text or "") if len(ends) <= max_tokens else text[: ends[max_tokens - 1]]
+
+
 def lexicon_classifier() -> Classifier:
     return LexiconClassifier()
 
@@ -75,7 +81,7 @@ def score_texts(text: Column, classifier_factory: Callable[[], Classifier] = lex
     def _score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         classify = classifier_factory()
         for texts in batches:
-            values = ["" if t is None else str(t) for t in texts]
+            values = [cut_text(t) for t in texts]
             scored: list[dict[str, float]] = []
             for start in range(0, len(values), batch_size):
                 for d in classify(values[start:start + batch_size]):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driverlens.functions.dates import month_start
-from driverlens.operators.dimension import bounded_broadcast
+from driverlens.operators.dimension import stored_dimension
 from driverlens.sources.tables import WEATHER_MEASURES
 
 # Output name of the window mean of each daily measure.
@@ -87,14 +87,14 @@ def weather_for_keys(daily: DataFrame, keys: DataFrame) -> DataFrame:
     """The window summary of given (state, year, month) keys; a key with no rows gets null means and zero counts."""
     k = keys.select("state", month_start("year", "month").alias("_key")).distinct()
     wanted_states = k.select("state").distinct()
-    rows = _by_window_month(daily.join(bounded_broadcast(wanted_states), "state", "left_semi"))
-    agg = rows.join(bounded_broadcast(k), ["state", "_key"], "left_semi").groupBy("state", "_key").agg(*_window_aggregates())
+    rows = _by_window_month(daily.join(stored_dimension(wanted_states), "state", "left_semi"))
+    agg = rows.join(stored_dimension(k), ["state", "_key"], "left_semi").groupBy("state", "_key").agg(*_window_aggregates())
     return _finish(k.join(agg, ["state", "_key"], "left"))
 
 
 def weather_join(answers: DataFrame, summary: DataFrame) -> DataFrame:
     """Attach the 13 weather features by exact (state, year, month); no match gives nulls."""
-    return answers.join(bounded_broadcast(summary.select(*SUMMARY_COLUMNS)), ["state", "year", "month"], "left")
+    return answers.join(stored_dimension(summary.select(*SUMMARY_COLUMNS)), ["state", "year", "month"], "left")
 
 
 def expand_to_daily(answers: DataFrame, daily: DataFrame) -> DataFrame:
@@ -107,20 +107,20 @@ def expand_to_daily(answers: DataFrame, daily: DataFrame) -> DataFrame:
     day_cols = [c for c in daily.columns if c != "state"]
     d = daily.select("state", F.trunc("date", "month").alias("_month"), *day_cols)
     keyed = answers.withColumn("_month", month_start("year", "month"))
-    return keyed.join(bounded_broadcast(d), ["state", "_month"], "inner").select(*answers.columns, *day_cols)
+    return keyed.join(stored_dimension(d), ["state", "_month"], "inner").select(*answers.columns, *day_cols)
 
 
 def surveyed_keys(answers: DataFrame, regions: DataFrame) -> DataFrame:
     """Distinct (state, year, month) of the answers whose state is a known region (exact text)."""
     keys = answers.select("state", "year", "month").distinct()
-    return keys.join(bounded_broadcast(regions.select("state")), "state", "left_semi")
+    return keys.join(stored_dimension(regions.select("state")), "state", "left_semi")
 
 
 def missing_weather_keys(answers: DataFrame, regions: DataFrame, stored: DataFrame) -> DataFrame:
     """Surveyed region-month keys absent from the stored summary, with coordinates and fetch range."""
     keys = surveyed_keys(answers, regions).join(stored.select("state", "year", "month"), ["state", "year", "month"], "left_anti")
     first = month_start("year", "month")
-    return keys.join(bounded_broadcast(regions.select("state", "latitude", "longitude")), "state", "inner").select(
+    return keys.join(stored_dimension(regions.select("state", "latitude", "longitude")), "state", "inner").select(
         "state", "year", "month", "latitude", "longitude",
         F.add_months(first, -1).alias("start_date"),
         F.last_day(first).alias("end_date"),

@@ -15,7 +15,7 @@ from driverlens.functions.dates import month_start
 from driverlens.functions.text import sanitize_label
 from driverlens.operators import enrich
 from driverlens.operators.asof import asof_observations
-from driverlens.operators.dimension import bounded_broadcast
+from driverlens.operators.dimension import stored_dimension
 from driverlens.plans.survey import region_month_scores
 from driverlens.session import materialize
 from driverlens.sources.tables import read_table
@@ -143,7 +143,7 @@ def region_month_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     fx = fx_monthly_mean(spark, data_dir)
     # Both right-hand sides are month-level dimensions (months x labels, and
     # months), attached to the region-month aggregate behind a size check.
-    out = enrich.fx_month_join(scores.join(bounded_broadcast(nearest), ["year", "month"], "inner"), fx)
+    out = enrich.fx_month_join(scores.join(stored_dimension(nearest), ["year", "month"], "inner"), fx)
     return out.select(
         "state", "year", "month", "answers", "mean_nps", "param", "obs_date", "value", "USD", "YEN", "EUR", "CNY"
     )

@@ -18,7 +18,7 @@ from driverlens.operators import enrich
 from driverlens.operators import weather as W
 from driverlens.operators.asof import asof_observations
 from driverlens.operators.columns import incomplete_column_report, null_counts, one_hot, one_hot_levels
-from driverlens.operators.dimension import bounded_broadcast
+from driverlens.operators.dimension import stored_dimension
 from driverlens.session import output_path
 from driverlens.sources.tables import CURRENCIES, read_table
 
@@ -147,7 +147,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
     answers = read_table(spark, data_dir, "responses")
     prices = enrich.price_sheet_table(read_table(spark, data_dir, "price_sheets"))
     balances = balance_features(answers, enrich.melt_balances(read_table(spark, data_dir, "balances_wide")))
-    out = answers.join(bounded_broadcast(balances), ["year", "month"], "left")
+    out = answers.join(stored_dimension(balances), ["year", "month"], "left")
     if prices_by == "code":
         out = enrich.prices_by_code(out, prices)
     else:

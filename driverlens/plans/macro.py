@@ -110,8 +110,15 @@ def _first_position(headers: Column, pred) -> Column:
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
+def stat_heads(payload_table: DataFrame) -> DataFrame:
+    return html.table_heads_from_html(stat_pages(payload_table))
+
+
 def column_choices(tables: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per statistics page: the data table and its date and value columns, chosen by header keywords."""
+    """Per statistics page: the data table and its date and value columns, chosen by header keywords.
+
+    ``tables`` holds ``(path, table_no, header)``, once or more per table.
+    """
     heads = tables.groupBy("path", "table_no").agg(F.first("header").alias("header"))
     heads = heads.withColumn("source", F.regexp_extract("path", "^" + STAT_PREFIX + "([^/]+)/", 1))
     heads = heads.withColumn("_h", F.transform("header", lambda h: F.lower(F.trim(h))))
@@ -158,7 +165,7 @@ def column_choices(tables: DataFrame, pages: DataFrame) -> DataFrame:
 def macro_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each statistics page, the data table and the date and value columns picked by header keywords."""
     p = _payloads(spark, data_dir)
-    return column_choices(stat_tables(p), stat_pages(p).select("path"))
+    return column_choices(stat_heads(p), stat_pages(p).select("path"))
 
 
 # ---------------------------------------------------------------- series
@@ -203,7 +210,7 @@ def macro_month_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-stamped values of money supply, trade, unemployment, income, output and PMI."""
     p = _payloads(spark, data_dir)
     t = materialize(stat_tables(p), "stat_tables")
-    return month_series(t, column_choices(t, stat_pages(p).select("path"))).select("series", "month", "value")
+    return month_series(t, column_choices(stat_heads(p), stat_pages(p).select("path"))).select("series", "month", "value")
 
 
 def _daily_values(tables: DataFrame, choices: DataFrame, source: str, parse_date) -> DataFrame:
@@ -223,7 +230,7 @@ def rate_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean of the daily overnight rate, to four decimals."""
     p = _payloads(spark, data_dir)
     t = materialize(stat_tables(p), "stat_tables")
-    return ruonia_monthly_mean(t, column_choices(t, stat_pages(p).select("path")))
+    return ruonia_monthly_mean(t, column_choices(stat_heads(p), stat_pages(p).select("path")))
 
 
 def _last_of_month(d: DataFrame, series: str, digits: int | None) -> DataFrame:
@@ -243,7 +250,7 @@ def rate_monthly_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last valid value of each month: interbank rate (4 places), index close and reserves."""
     p = _payloads(spark, data_dir)
     t = materialize(stat_tables(p), "stat_tables")
-    return monthly_last_values(t, column_choices(t, stat_pages(p).select("path")), payloads.index_close_from_json(p))
+    return monthly_last_values(t, column_choices(stat_heads(p), stat_pages(p).select("path")), payloads.index_close_from_json(p))
 
 
 FX_CODES = ("USD", "EUR", "CNY")
@@ -280,11 +287,10 @@ def pmi_outer_align(spark: SparkSession, data_dir: str) -> DataFrame:
 MACRO_COLUMNS = [
     "ruonia_avg_month_pct", "mosprime_month_last", "imoex_month_close", "m2", "cb_reserves", "trade_export",
     "trade_import", "unemp_rate", "real_income_index", "ipi_index", "pmi_manuf", "pmi_services",
-    "USD_avg_month_cbr", "EUR_avg_month_cbr", "CNY_avg_month_cbr",
 ]
 
 
-def _month_dimension_and_choices(payload_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _month_dimension_and_choices(payload_table: DataFrame, codes: tuple[str, ...] = FX_CODES) -> tuple[DataFrame, DataFrame]:
     """All monthly series in one table keyed by month; a month repeated in a source fans out.
 
     Each decoded input (statistics tables, column choices, series, month-end
@@ -292,10 +298,10 @@ def _month_dimension_and_choices(payload_table: DataFrame) -> tuple[DataFrame, D
     run over small stored tables instead of re-running the decoders.
     """
     t = materialize(stat_tables(payload_table), "stat_tables")
-    choices = materialize(column_choices(t, stat_pages(payload_table).select("path")), "stat_column_choices")
+    choices = materialize(column_choices(stat_heads(payload_table), stat_pages(payload_table).select("path")), "stat_column_choices")
     series = materialize(month_series(t, choices), "macro_series")
     last = materialize(monthly_last_values(t, choices, payloads.index_close_from_json(payload_table)), "macro_last_values")
-    fx = materialize(calendar_means(payloads.fx_rates_from_xml(payload_table)), "fx_calendar_means")
+    fx = materialize(calendar_means(payloads.fx_rates_from_xml(payload_table), codes=codes), "fx_calendar_means")
 
     def single(name: str) -> DataFrame:
         return series.where(F.col("series") == name).select("month", F.col("value").alias(name))
@@ -321,7 +327,7 @@ def _month_dimension_and_choices(payload_table: DataFrame) -> tuple[DataFrame, D
     out = months
     for s in sources:
         out = out.join(s.where(F.col("month").isNotNull()), "month", "left")
-    return out.select("month", *MACRO_COLUMNS), choices
+    return out.select("month", *MACRO_COLUMNS, *[f"{c}_avg_month_cbr" for c in codes]), choices
 
 
 def month_dimension(payload_table: DataFrame) -> DataFrame:
@@ -341,7 +347,7 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     pages without a table carrying the expected headers."""
     p = _payloads(spark, data_dir)
     feed = read_table(spark, data_dir, "feed_payloads")
-    choices = column_choices(stat_tables(p), stat_pages(p).select("path"))
+    choices = column_choices(stat_heads(p), stat_pages(p).select("path"))
     out = (
         source_rejects(p, choices)
         .unionByName(payloads.weather_rejects(p))
@@ -363,3 +369,23 @@ def macro_month_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     dim.write.mode("overwrite").parquet(path)
     source_rejects(p, choices).write.mode("overwrite").parquet(path + "_rejects")
     return spark.read.parquet(path)
+
+
+def answers_with_macro(
+    spark: SparkSession, data_dir: str, codes: tuple[str, ...] = FX_CODES, out_dir: str | None = None
+) -> DataFrame:
+    """Every distinct survey answer with the macro indicators of its survey month, written as a table.
+
+    ``codes`` are the currencies to attach.  Sources that cannot be decoded
+    are listed in a rejects table beside the result.
+    """
+    p = _payloads(spark, data_dir)
+    dim, choices = _month_dimension_and_choices(p, codes)
+    dim = materialize(dim, "macro_month_dimension")
+    answers = read_table(spark, data_dir, "responses")
+    joined = answers.withColumn("_month", F.make_date("year", "month", F.lit(1)))
+    joined = joined.join(dim.withColumnRenamed("month", "_month"), "_month", "left").drop("_month").dropDuplicates()
+    path = output_path(spark, "answers_with_macro", out_dir)
+    joined.write.mode("overwrite").parquet(path)
+    source_rejects(p, choices).write.mode("overwrite").parquet(path + "_rejects")
+    return spark.read.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driverlens.functions.dates import month_start, period_key_dot, period_key_iso, period_key_slash
+from driverlens.functions.text import ustrip
 from driverlens.sources.tables import read_table
 
 
@@ -135,3 +136,52 @@ def segment_filter(spark: SparkSession, data_dir: str, year: int = 2024, states:
 
 
 SEGMENT_FILTER_SQL = "SELECT row_id, start_date, year, month, state, nps FROM responses WHERE year = 2024"
+
+
+def net_promoter_scores(answers: DataFrame) -> DataFrame:
+    """Net promoter score per region and survey month, and per month over all answers.
+
+    Exact repeated answers count once.  Regions are compared without
+    surrounding white space; answers without one count for the country only.
+    ``change`` is null where the calendar month before has no row.
+    """
+    scored = answers.where("nps is not null").dropDuplicates()
+    counts = [
+        F.count("*").alias("answers"),
+        F.count_if(F.col("nps") >= 9).alias("promoters"),
+        F.count_if(F.col("nps") <= 6).alias("detractors"),
+    ]
+    regions = scored.groupBy(F.nullif(ustrip("state"), F.lit("")).alias("state"), "year", "month").agg(*counts)
+    sums = [F.sum(c).alias(c) for c in ("answers", "promoters", "detractors")]
+    country = regions.groupBy("year", "month").agg(*sums).withColumn("state", F.lit(None).cast("string"))
+    both = regions.where("state is not null").withColumn("level", F.lit("region"))
+    both = both.unionByName(country.withColumn("level", F.lit("country")))
+    both = both.withColumn("net_score", 100.0 * (F.col("promoters") - F.col("detractors")) / F.col("answers"))
+    months = F.col("year") * 12 + F.col("month")
+    before = Window.partitionBy("level", "state").orderBy(months).rangeBetween(-1, -1)
+    return both.withColumn("change", F.col("net_score") - F.max("net_score").over(before)).select(
+        "level", "state", "year", "month", "answers", "promoters", "detractors", "net_score", "change"
+    )
+
+
+def net_promoter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net promoter score of every region and of the country per survey month, with its monthly change."""
+    return net_promoter_scores(read_table(spark, data_dir, "responses"))
+
+
+NET_PROMOTER_REPORT_SQL = r"""
+WITH scored AS (
+  SELECT DISTINCT *, nullif(regexp_replace(state, '^[\s\u00a0]+|[\s\u00a0]+$', '', 'g'), '') AS region
+  FROM responses WHERE nps IS NOT NULL
+), levels AS (
+  SELECT 'region' AS level, region AS state, year, month, nps FROM scored WHERE region IS NOT NULL
+  UNION ALL SELECT 'country', NULL, year, month, nps FROM scored
+), m AS (
+  SELECT level, state, year, month, count(*) AS answers, count(*) FILTER (nps >= 9) AS promoters,
+         count(*) FILTER (nps <= 6) AS detractors
+  FROM levels GROUP BY ALL
+), s AS (SELECT *, 100.0 * (promoters - detractors) / answers AS net_score FROM m)
+SELECT a.*, a.net_score - b.net_score AS change
+FROM s a LEFT JOIN s b ON a.level = b.level AND a.state IS NOT DISTINCT FROM b.state
+  AND a.year * 12 + a.month = b.year * 12 + b.month + 1
+"""

@@ -293,16 +293,21 @@ def test_resolve_target(spark):
         columns.resolve_target(df.drop("target"))
 
 
-def test_bucketed_ranks_equal_window_ranks(spark):
+def test_ranks_equal_sorted_positions(spark):
     import random
 
     rnd = random.Random(11)
     rows = [(k, float(rnd.randint(0, 300)), rnd.randint(1, 3)) for k in ("a", "b") for _ in range(2000)]
     df = spark.createDataFrame(rows, "k string, v double, c long")
-    plain = sorted(tuple(r) for r in stats.average_ranks(df, "k", "v", "c").collect())
-    bucketed = sorted(tuple(r) for r in stats.average_ranks(df, "k", "v", "c", max_window_values=10, buckets=16).collect())
-    assert [r[:2] for r in plain] == [r[:2] for r in bucketed]
-    assert [r[2] for r in plain] == pytest.approx([r[2] for r in bucketed])
+    positions = {}
+    for key in ("a", "b"):
+        values = sorted(v for k, v, c in rows if k == key for _ in range(c))
+        for at, v in enumerate(values, 1):
+            positions.setdefault((key, v), []).append(at)
+    want = {k: sum(p) / len(p) for k, p in positions.items()}
+    for buckets in (2, 16, 256):
+        found = {(r.k, r.v): r["rank"] for r in stats.average_ranks(df, "k", "v", "c", buckets=buckets).collect()}
+        assert found == pytest.approx(want)
 
 
 def test_table_file_round_trips(spark):
