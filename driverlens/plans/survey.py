@@ -171,7 +171,7 @@ def net_promoter_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NET_PROMOTER_REPORT_SQL = r"""
 WITH scored AS (
-  SELECT DISTINCT *, nullif(regexp_replace(state, '^[\s\u00a0]+|[\s\u00a0]+$', '', 'g'), '') AS region
+  SELECT DISTINCT *, nullif(regexp_replace(state, '^[\s\x{00a0}]+|[\s\x{00a0}]+$', '', 'g'), '') AS region
   FROM responses WHERE nps IS NOT NULL
 ), levels AS (
   SELECT 'region' AS level, region AS state, year, month, nps FROM scored WHERE region IS NOT NULL
