@@ -3,13 +3,11 @@
 ``randomSplit`` is neither exact nor stable when partitioning changes.
 Here every row gets a 64-bit hash of the seed and its content; the rows
 with the smallest hashes form the test side, exactly ``ceil(f * n)`` of
-them.  Identical rows are first collapsed to one row with a multiplicity
-(partial aggregation, so a heavily repeated row costs nothing extra), and
-the cut is found from per-bucket counts on the hash's top bits: only the
-one bucket holding the boundary is ranked, by a window over that bucket's
-distinct rows.  Copies of one row may fall on both sides; since copies are
-indistinguishable, the result is the same multiset however Spark
-partitions the input.
+them.  The hash at which the test side ends is found from counts of the
+hashes alone, so rows are marked where they lie and never shuffled.  Only
+when copies of one row lie on the cut are those copies counted and dealt to
+both sides; since copies are indistinguishable, the result is the same
+multiset however Spark partitions the input.
 """
 
 from __future__ import annotations
@@ -21,86 +19,52 @@ from pyspark.sql import functions as F
 
 from driverlens.session import materialize
 
-OCCURRENCE = "occurrence"
+COPIES_AT_ONCE = 1 << 16
 
 
-MAX_EDGE_ROWS = 2_000_000
+def _copies(counted: DataFrame, count: str) -> DataFrame:
+    """Every row as often as column ``count`` says, numbered from 1 in ``copy``."""
+    blocks = counted.withColumn("_block", F.explode(F.expr(f"sequence(0L, ({count} - 1) div {COPIES_AT_ONCE})")))
+    first = F.col("_block") * COPIES_AT_ONCE + 1
+    last = F.least(F.col(count), first + (COPIES_AT_ONCE - 1))
+    return blocks.withColumn("copy", F.explode(F.sequence(first, last))).drop("_block")
 
 
-def _level(h, level: int, bits: int):
-    """Hash bits ``[bits*level, bits*(level+1))`` counted from the top, as a non-negative number."""
-    shifted = F.shiftrightunsigned(h, 64 - bits * (level + 1))
-    return shifted if level == 0 else shifted.bitwiseAND(F.lit((1 << bits) - 1))
+def exact_split(df: DataFrame, seed: int, test_fraction: float = 0.2, bucket_bits: int = 16) -> DataFrame:
+    """``df`` with ``split`` ('train' or 'test'); exactly ``ceil(test_fraction * n)`` rows are 'test'.
 
-
-def exact_split(df: DataFrame, seed: int, test_fraction: float = 0.2, bucket_bits: int = 16, max_edge_rows: int = MAX_EDGE_ROWS) -> DataFrame:
-    """``df`` with ``split`` ('train' or 'test') and ``occurrence`` (1..copies of an identical row).
-
-    Exactly ``ceil(test_fraction * n)`` rows are 'test'.  ``(content,
-    occurrence)`` identifies each output row, which later steps use as a
-    deterministic row key.
-
-    The cut is located level by level on the content hash: per-bucket counts
-    of the top ``bucket_bits`` bits (at most 2^bits small rows reach the
-    driver) give the bucket holding the boundary; while that bucket still
-    holds more than ``max_edge_rows`` distinct rows, its next ``bucket_bits``
-    bits are counted the same way.  Only the final, bounded bucket is ranked.
+    The cut is located ``bucket_bits`` (a divisor of 64) of the hash at a
+    time: at most 2^bucket_bits counts reach the driver per step.  ``df`` is
+    read more than once, so it should be a stored table.
     """
-    cols = df.columns
-    quoted = [F.col(f"`{c}`") for c in cols]
-    counted = df.groupBy(*quoted).agg(F.count("*").alias("_m"))
-    # Written once: every level below and the final marking read it.
-    counted = materialize(counted.withColumn("_h", F.xxhash64(F.lit(int(seed)), *quoted)), "split_counts")
-
-    need = None
-    path: list[int] = []
-    scope = counted
-    for level in range(64 // bucket_bits):
-        bucket = _level(F.col("_h"), level, bucket_bits)
-        per_bucket = sorted(
-            (int(r["b"]), int(r["m"]), int(r["d"]))
-            for r in scope.groupBy(bucket.alias("b")).agg(F.sum("_m").alias("m"), F.count("*").alias("d")).collect()
-        )
-        if need is None:
-            total = sum(m for _, m, _ in per_bucket)
-            need = math.ceil(test_fraction * total - 1e-9) if total else 0
-            if need == 0:
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), *columns))
+    scope = materialize(hashed.select("_h"), "row_hashes")
+    need = test_size(scope.count(), test_fraction)
+    if need == 0:
+        return df.withColumn("split", F.lit("train"))
+
+    for shift in range(64 - bucket_bits, -1, -bucket_bits):
+        bucket = F.shiftright("_h", shift)
+        for cut, rows in sorted(scope.groupBy(bucket).count().collect()):
+            if rows >= need:
                 break
-        cum = 0
-        for b, m, d in per_bucket:
-            if cum + m >= need:
-                break
-            cum += m
-        path.append(b)
-        need -= cum
-        scope = scope.where(bucket == F.lit(b))
-        if d <= max_edge_rows:
-            break
-
-    # Rows before the boundary path at some level are test, after it train;
-    # rows on the whole path are ranked by hash within the final bucket.
-    test = None
-    for level, b in enumerate(path):
-        bucket = _level(F.col("_h"), level, bucket_bits)
-        test = (F.when(bucket < F.lit(b), F.col("_m")).when(bucket > F.lit(b), F.lit(0)) if test is None
-                else test.when(bucket < F.lit(b), F.col("_m")).when(bucket > F.lit(b), F.lit(0)))
-    on_path = F.lit(True)
-    for level, b in enumerate(path):
-        on_path = on_path & (_level(F.col("_h"), level, bucket_bits) == F.lit(b))
-
-    if not path:
-        marked = counted.withColumn("_test", F.lit(0).cast("bigint"))
-    else:
-        rest = counted.where(~on_path).withColumn("_test", test.otherwise(F.lit(0)))
-        edge = counted.where(on_path).withColumn("_edge", F.lit(0))
-        w = Window.partitionBy("_edge").orderBy(F.col("_h"), *quoted).rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum("_m").over(w), F.lit(0))
-        edge = edge.withColumn("_test", F.greatest(F.lit(0), F.least(F.col("_m"), F.lit(need) - before))).drop("_edge")
-        marked = rest.unionByName(edge)
-
-    out = marked.withColumn(OCCURRENCE, F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))))
-    out = out.withColumn("split", F.when(F.col(OCCURRENCE) <= F.col("_test"), F.lit("test")).otherwise(F.lit("train")))
-    return out.select(*quoted, OCCURRENCE, "split")
+            need -= rows
+        scope = scope.where(bucket == cut)
+
+    # `cut` is now a whole hash; `need` of the `rows` that have it are test rows
+    side = F.when(F.col("_h") <= cut, F.lit("test")).otherwise(F.lit("train"))
+    if need == rows:
+        return hashed.select(*columns, side.alias("split"))
+    counted = hashed.where(F.col("_h") == cut).groupBy("_h", *columns).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("_h").orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
+    counted = counted.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    on_cut = F.when(F.col("_before") + F.col("copy") <= need, F.lit("test")).otherwise(F.lit("train"))
+    return (
+        hashed.where(F.col("_h") != cut)
+        .select(*columns, side.alias("split"))
+        .unionByName(_copies(counted, "_n").select(*columns, on_cut.alias("split")))
+    )
 
 
 def test_size(n: int, test_fraction: float = 0.2) -> int:

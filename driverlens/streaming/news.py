@@ -19,7 +19,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
-def run_url_dedup_stream(spark: SparkSession, source_path: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_url_dedup_stream(spark: SparkSession, source_path: str, state_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Append every not-yet-seen url's first arriving row to ``state_dir/table`` and return the table."""
     if spark.conf.get(STATE_STORE, DEFAULT_STORE) == DEFAULT_STORE:
         spark.conf.set(STATE_STORE, ROCKSDB)

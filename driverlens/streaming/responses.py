@@ -33,7 +33,7 @@ def current_table(updates_dir: str, spark: SparkSession) -> DataFrame:
 
 
 def run_region_month_stream(
-    spark: SparkSession, source_path: str, state_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_path: str, state_dir: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Process every landed answer file not yet processed, then return the current table.
 

@@ -274,16 +274,26 @@ def test_period_keys(spark):
 
 
 def test_exact_split_refinement_levels_agree(spark):
-    # Many copies of a few rows plus distinct rows; 4-bit buckets and a tiny
-    # edge bound force the boundary to be narrowed over several levels.
+    # Many copies of a few rows; the cut is found in 4 steps or in 16.
     df = spark.range(5000).selectExpr("id % 1500 AS row_id", "CAST(id % 7 AS DOUBLE) AS nps")
     one = exact_split(df, 42, 0.2)
-    many = exact_split(df, 42, 0.2, bucket_bits=4, max_edge_rows=5)
-    key = lambda d: sorted(tuple(r) for r in d.select("row_id", "nps", "occurrence", "split").collect())
+    many = exact_split(df, 42, 0.2, bucket_bits=4)
+    key = lambda d: sorted(tuple(r) for r in d.select("row_id", "nps", "split").collect())
     assert key(one) == key(many)
     assert many.where("split = 'test'").count() == 1000
 
 
+def test_exact_split_marks_rows_without_a_shuffle(spark, tmp_path):
+    spark.range(1000).write.parquet(str(tmp_path / "rows"))
+    split = exact_split(spark.read.parquet(str(tmp_path / "rows")), 7, 0.25)
+    assert split.where("split = 'test'").count() == 250
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    assert exact_split(spark.range(0), 7).count() == 0
+    # one row, many times: its copies fall on both sides
+    copies = exact_split(spark.range(200_000).selectExpr("1 AS a", "CAST(NULL AS STRING) AS b"), 7, 0.25)
+    assert {r["split"]: r["count"] for r in copies.groupBy("split").count().collect()} == {"test": 50_000, "train": 150_000}
+
+
 def test_resolve_target(spark):
     df = spark.createDataFrame([("1", 2.0), ("x", 3.0), (None, 4.0)], "target string, other double")
     out, name = columns.resolve_target(df)
