@@ -9,6 +9,7 @@ answers are read once and never shuffled for enrichment.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,13 +120,14 @@ FROM responses WHERE state IS NOT NULL GROUP BY state
 """
 
 
-def balance_features(answers: DataFrame, observations: DataFrame) -> DataFrame:
+def balance_features(answers: DataFrame, observations: DataFrame, column_name: Callable[[str], str] | None = None) -> DataFrame:
     """Nearest balance observation of every label, one column per label (sorted), per survey month."""
+    column_name = column_name or _safe_name
     months = answers.select("year", "month").distinct().select(month_start("year", "month").alias("target"))
     picked = asof_observations(months, observations, direction="nearest")
     labels = sorted(r[0] for r in observations.select("param").distinct().collect())
     wide = picked.groupBy(F.year("target").alias("year"), F.month("target").alias("month")).pivot("param", labels).agg(F.first("value"))
-    return wide.select("year", "month", *[F.col(f"`{p}`").alias(_safe_name(p)) for p in labels])
+    return wide.select("year", "month", *[F.col(f"`{p}`").alias(column_name(p)) for p in labels])
 
 
 def _safe_name(label: str) -> str:
@@ -168,3 +170,20 @@ def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(final_path)
 
 
+def factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored answers with every outside factor of their region and month, nulls kept.
+
+    Prices, key rate, rates and weather as in the region-month dimension, one
+    column per balance label, and a 0/1 column per region.  All of it is
+    gathered per region and month, then joined to the answers once.
+    """
+    answers = read_table(spark, data_dir, "responses")
+    dim = region_month_dimension(spark, data_dir)
+    balances = balance_features(answers, enrich.melt_balances(read_table(spark, data_dir, "balances_wide")), str)
+    regions = sorted(r[0] for r in dim.where("state is not null").select("state").distinct().collect())
+    flags = [F.coalesce(F.col("state") == r, F.lit(False)).cast("int").alias(f"state_{r}") for r in regions]
+    dim = dim.select("*", *flags).join(balances, ["year", "month"], "left")
+    dim = stored_dimension(dim.withColumnsRenamed({c: f"_{c}" for c in ("state", "year", "month")}))
+    scored = answers.where(F.col("nps").isNotNull()).select("row_id", "state", "year", "month", "nps")
+    same = [scored[c].eqNullSafe(dim[f"_{c}"]) for c in ("state", "year", "month")]
+    return scored.join(dim, same[0] & same[1] & same[2], "left").drop("_state", "_year", "_month")

@@ -1,7 +1,7 @@
 """Model jobs: exact split, regression forest, batch scoring and feature correlations.
 
-The model table is written once per session and input folder and read by
-every step, so the enrichment joins run once however many jobs follow.
+The model table is written once per session and state of the input files, and
+read by every step, so the enrichment joins run once however many jobs follow.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from driverlens.operators.columns import impute_median, null_counts, numeric_can
 from driverlens.operators.split import exact_split
 from driverlens.plans.features import MODEL_COLUMNS, model_table
 from driverlens.session import materialize, output_path
-from driverlens.sources.tables import read_table
+from driverlens.sources.tables import read_table, table_path
 
 SPLIT_SEED = 239
 TEST_FRACTION = 0.2
@@ -24,11 +24,17 @@ TARGET = "nps"
 NOT_FEATURES = ["row_id", "year", "month", TARGET]
 NOT_CANDIDATES = ["row_id", "month", TARGET]
 
+INPUTS = ["responses", "weather_daily", "fx_daily", "key_rate"]
+
 _CACHE: dict = {}
 
 
 def _key(spark: SparkSession, data_dir: str, what: str):
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
+    """Names a stored result; changes when an input file is added, removed or rewritten."""
+    # only names, sizes and times are read: the content column is not selected
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, t) for t in INPUTS])
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *state, what)
 
 
 def stored_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +70,14 @@ def forest_features(table: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def trained_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
-    """Fit (once per session and folder) the 100-tree forest on the train side and save it."""
+    """Fit (once per session and input) the 100-tree forest on the train side and save it, to ``out_dir`` if given."""
     k = _key(spark, data_dir, "forest")
     if k in _CACHE:
-        return _CACHE[k]
+        if out_dir is None:
+            return _CACHE[k]
+        path = output_path(spark, "forest_model", out_dir)
+        RF.save_forest(_CACHE[k]["model"], _CACHE[k]["features"], path)
+        return _CACHE[k] | {"path": path}
     split = split_model_table(spark, data_dir)
     features, dropped = forest_features(stored_model_table(spark, data_dir))
     model = RF.fit_forest(split.where(F.col("split") == "train"), features, TARGET)
@@ -168,13 +178,14 @@ def spearman_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen(spark, data_dir)
 
 
-def top_features(spark: SparkSession, data_dir: str, k: int) -> list[str]:
-    ordered = screen(spark, data_dir).orderBy(F.col("abs_spearman").desc(), F.col("feature")).limit(k)
+def strongest(screened: DataFrame, k: int) -> list[str]:
+    """The ``k`` features with the largest rank correlation."""
+    ordered = screened.orderBy(F.col("abs_spearman").desc(), F.col("feature")).limit(k)
     return [r["feature"] for r in ordered.collect()]
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Pairwise rank correlations of the strongest candidates after exact median imputation."""
-    top = top_features(spark, data_dir, k)
+    top = strongest(screen(spark, data_dir), k)
     imputed = impute_median(stored_model_table(spark, data_dir).select(*top), top)
     return stats.spearman_matrix(imputed, top)
