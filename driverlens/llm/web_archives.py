@@ -14,17 +14,18 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driverlens.session import materialize, ship_package
+from driverlens.session import output_path, ship_package
 
 ARCHIVE_BYTES = 32 * 1024 * 1024
 RANGE_BITS = 16  # records that begin in the same 64 KB share a node
-FANOUT_BITS = 4  # 16 nodes share a parent
-LEVELS = 7  # up to ranges of 2 ** 40 bytes, more than an archive holds
+FANOUT_BITS = 8  # 256 nodes share a parent
+LEVELS = 4  # up to ranges of 2 ** 40 bytes, more than an archive holds
 
 _LENGTH = re.compile(rb"\r\nContent-Length: *([0-9]+)", re.IGNORECASE)
 
@@ -49,15 +50,15 @@ def _record(date: str) -> Column:
 def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z", size: int = ARCHIVE_BYTES) -> None:
     """Write ``pages(page_id, url, html, ...)`` as gzipped WARC files of about ``size`` bytes of HTML.
 
-    Pages are dealt to archives by a hash of their id and ordered by it.  Null
+    Pages are dealt to archives by a hash of their id and url, and ordered by id.  Null
     pages give records without content, repeated rows repeated records; other
     columns are not written.
     """
     total = pages.agg(F.sum(F.octet_length("html").cast("long"))).first()[0] or 0
     archives = total // size + 1
-    named = pages.select("page_id", F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive"), _record(date).alias("value"))
-    # one file per archive; the line separator is the two empty lines that end a record
-    ordered = named.repartition(int(archives), "archive").sortWithinPartitions("archive", "page_id", "value")
+    named = pages.select("page_id", F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).alias("archive"), _record(date).alias("value"))
+    # one task and file per archive; the line separator is the two empty lines that end a record
+    ordered = named.repartitionById(int(archives), F.col("archive").cast("int")).sortWithinPartitions("archive", "page_id", "value")
     ordered.select("archive", "value").write.partitionBy("archive").option("compression", "gzip").text(
         path, lineSep="\r\n\r\n"
     )
@@ -81,11 +82,31 @@ def split_records(data: bytes) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def record_hashes(spark: SparkSession, path: str) -> DataFrame:
-    """``(archive, offset, length, hash)`` of every record of the archives under ``path``.
+def tree_nodes(records: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int, str]]:
+    """``(level, node, length, hash)`` of one archive's tree, from its records ``(offset, length, hash)`` by offset.
 
-    Offsets are those of the unpacked archive.  A file that cannot be unpacked
-    counts as one record.
+    The records are level 0; a node above hashes the numbers, lengths and
+    hashes of its children.
+    """
+    children = records
+    yield from ((0, *record) for record in records)
+    for level in range(1, LEVELS + 1):
+        bits = RANGE_BITS if level == 1 else FANOUT_BITS
+        parents = []
+        for node, group in groupby(children, key=lambda child: child[0] >> bits):
+            below = list(group)
+            text = ",".join(f"{number}:{length}:{digest}" for number, length, digest in below)
+            parents.append((node, sum(length for _, length, _ in below), hashlib.sha256(text.encode()).hexdigest()))
+        yield from ((level, *parent) for parent in parents)
+        children = parents
+
+
+def hash_trees(spark: SparkSession, path: str) -> DataFrame:
+    """``(archive, level, node, length, hash)`` of the hash trees of all archives under ``path``.
+
+    Level 0 holds the records by their offset in the unpacked archive, the top
+    level the archive's root.  A file that cannot be unpacked counts as one
+    record.  An archive is named by its ``archive=`` folder, or else its file.
     """
     ship_package(spark)
 
@@ -97,54 +118,57 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
                     spans = list(split_records(data))
                 except (OSError, EOFError, zlib.error):
                     data, spans = packed, [(0, len(packed))]
-                rows = [(archive, a, b - a, hashlib.sha256(data[a:b]).hexdigest()) for a, b in spans]
-                yield pd.DataFrame(rows, columns=["archive", "offset", "length", "hash"])
+                whole = memoryview(data)
+                records = [(a, b - a, hashlib.sha256(whole[a:b]).hexdigest()) for a, b in spans]
+                tree = pd.DataFrame(tree_nodes(records), columns=["level", "node", "length", "hash"])
+                tree.insert(0, "archive", archive)
+                yield tree
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz").load(path)
     archive = F.regexp_extract("path", "archive=([^/]+)/", 1)
+    archive = F.when(archive != "", archive).otherwise(F.regexp_extract("path", "([^/]+)$", 1))
     return files.select(archive.alias("archive"), "content").mapInPandas(
-        read, "archive string, offset long, length long, hash string"
+        read, "archive string, level int, node long, length long, hash string"
     )
 
 
-def hash_tree(records: DataFrame) -> DataFrame:
-    """``(archive, level, node, length, hash)``: records at level 0, the archive's root at the top."""
-    level = materialize(records.withColumnRenamed("offset", "node"), "record_hashes")
-    tree = level.select("archive", F.lit(0).alias("level"), "node", "length", "hash")
-    for height in range(1, LEVELS + 1):
-        bits = RANGE_BITS if height == 1 else FANOUT_BITS
-        children = F.sort_array(F.collect_list(F.struct("node", "length", "hash")))
-        text = F.concat_ws(",", F.transform(children, lambda c: F.concat_ws(":", c.node, c.length, c.hash)))
-        parent = F.shiftright("node", bits).alias("node")
-        level = level.groupBy("archive", parent).agg(F.sum("length").alias("length"), F.sha2(text, 256).alias("hash"))
-        tree = tree.unionByName(level.select("archive", F.lit(height).alias("level"), "node", "length", "hash"))
-    return materialize(tree, "hash_tree")
-
-
 def compare_replicas(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """``(archive, offset, length, found_length, problem)`` of records that differ between two hash trees.
+    """``(archive, offset, length, found_length, problem)`` of records that differ between two sets of hash trees.
 
+    Roots are compared first, then only the children of nodes that differ.
     ``problem`` is ``changed``, ``missing`` (no record begins at that offset
     in the second replica) or ``unexpected`` (none does in the first).  Equal
     replicas give no rows.
     """
-    suspects = None
+    both = expected.withColumn("_found", F.lit(False)).unionByName(found.withColumn("_found", F.lit(True)))
+    path = output_path(both.sparkSession, "hash_trees")
+    both.write.partitionBy("level").parquet(path)  # a comparison reads the one level it needs
+    both = both.sparkSession.read.schema(both.schema).parquet(path)
+
+    def side(column: str, is_found: bool) -> Column:
+        return F.max(F.when(F.col("_found") == is_found, F.col(column)))
+
+    differing = None
     for level in range(LEVELS, -1, -1):
-        a, b = (t.where(F.col("level") == level).drop("level") for t in (expected, found))
-        if suspects is not None:
+        nodes = both.where(F.col("level") == level)
+        if differing is not None:
             bits = RANGE_BITS if level == 0 else FANOUT_BITS
-            branch = suspects.select("archive", F.col("node").alias("_parent"))
-            a, b = (
-                t.withColumn("_parent", F.shiftright("node", bits)).join(branch, ["archive", "_parent"], "left_semi").drop("_parent")
-                for t in (a, b)
+            branch = differing.select("archive", F.col("node").alias("_parent"))
+            nodes = nodes.withColumn("_parent", F.shiftright("node", bits)).join(branch, ["archive", "_parent"], "left_semi")
+        differing = (
+            nodes.groupBy("archive", "node")
+            .agg(
+                side("length", False).alias("length"),
+                side("length", True).alias("found_length"),
+                side("hash", False).alias("_hash"),
+                side("hash", True).alias("_found_hash"),
             )
-        b = b.withColumnsRenamed({"length": "found_length", "hash": "found_hash"})
-        both = a.join(b, ["archive", "node"], "full").where(~F.col("hash").eqNullSafe(F.col("found_hash")))
-        suspects = materialize(both, "differing_nodes")
-    problem = F.when(F.col("found_hash").isNull(), "missing").when(F.col("hash").isNull(), "unexpected").otherwise("changed")
-    return suspects.select("archive", F.col("node").alias("offset"), "length", "found_length", problem.alias("problem"))
+            .where(~F.col("_hash").eqNullSafe(F.col("_found_hash")))
+        )
+    problem = F.when(F.col("_found_hash").isNull(), "missing").when(F.col("_hash").isNull(), "unexpected").otherwise("changed")
+    return differing.select("archive", F.col("node").alias("offset"), "length", "found_length", problem.alias("problem"))
 
 
 def audit_archives(spark: SparkSession, path: str, replica: str) -> DataFrame:
     """Locate the records in which the archives under ``replica`` differ from those under ``path``."""
-    return compare_replicas(hash_tree(record_hashes(spark, path)), hash_tree(record_hashes(spark, replica)))
+    return compare_replicas(hash_trees(spark, path), hash_trees(spark, replica))

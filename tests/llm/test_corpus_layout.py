@@ -72,8 +72,9 @@ def test_archives_round_trip_and_damage_is_located(spark, tmp_path):
     web_archives.write_archives(pages, second, size=400_000)
     files = sorted(Path(second).rglob("*.gz"))
     assert len(files) > 3
-    records = web_archives.record_hashes(spark, first)
-    assert records.count() == 300
+    trees = web_archives.hash_trees(spark, first)
+    assert trees.where("level = 0").count() == 300
+    assert trees.where(trees.level == web_archives.LEVELS).count() == len(files)
     assert web_archives.audit_archives(spark, first, second).collect() == []
 
     # made-up damage: one byte changed in one archive, the last record lost in another, a third unreadable
