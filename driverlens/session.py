@@ -61,15 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isEmpty():
-        sc.setCheckpointDir(root + "/rdd")
-    return root
-
-
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Where a job writes table ``name``: ``out_dir`` if given, else a new run folder."""
     if out_dir:
