@@ -5,6 +5,8 @@ the same tag and class, form one node of the host's style tree.  A node matters
 when pages differ there, in how they present it (which elements follow each
 other inside) or in what they say; a node that looks and reads the same on every page is part of the site's
 frame.  Nodes of low importance are cut from each page with all they contain.
+Pages that present and say the same are copies and count once, so that a page
+stored many times does not make its own article look like part of the frame.
 
 A host with few pages says little about its nodes, so a node's importance is
 drawn towards that of the same path over all hosts.  Elements whose tag, role
@@ -17,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -131,11 +132,11 @@ def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def describe_nodes(root: Node) -> list[tuple[str, str, int]]:
-    """``(path, aspect, value)`` of a page's nodes, furniture left out.
+def describe_nodes(root: Node) -> list[tuple[str, int, int | None]]:
+    """``(path, style, text)`` of a page's nodes, furniture left out.
 
-    Aspect ``style`` is the sequence of elements in a node, ``text`` what it
-    says outside inner blocks.
+    ``style`` stands for the sequence of elements in a node, ``text`` for what
+    it says outside inner blocks, if anything.
     """
     found: dict[str, tuple[list[str], list[str]]] = {}
 
@@ -152,10 +153,8 @@ def describe_nodes(root: Node) -> list[tuple[str, str, int]]:
     visit(root)
     rows = []
     for path, (styles, texts) in found.items():
-        rows.append((path, "style", _digest("\n".join(styles))))
         words = " ".join("".join(texts).split())
-        if words:
-            rows.append((path, "text", _digest(words)))
+        rows.append((path, _digest("\n".join(styles)), _digest(words) if words else None))
     return rows
 
 
@@ -182,14 +181,17 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _importance(values: DataFrame, *key: str) -> DataFrame:
+def _importance(pages: DataFrame, *key: str) -> DataFrame:
     """Per node: the pages that have it, and how far they differ there.
 
     The difference is the entropy of the node's values over pages, as a share
     of the highest possible; style and text each count, the larger decides.
     """
+    nodes = pages.select(*key, F.explode(F.arrays_zip("path", "style", "text")).alias("node"))
+    aspects = F.create_map(F.lit("style"), "node.style", F.lit("text"), "node.text")
+    values = nodes.select(*key, "node.path", F.explode(aspects).alias("aspect", "value")).where("value is not null")
     node = [*key, "path", "aspect"]
-    values = values.groupBy(*node, "value").agg(F.sum("pages").alias("pages"))
+    values = values.groupBy(*node, "value").agg(F.count("*").alias("pages"))
     total = values.groupBy(*node).agg(
         F.sum("pages").alias("pages"), F.sum(F.col("pages") * F.ln("pages")).alias("same")
     )
@@ -202,25 +204,24 @@ def _importance(values: DataFrame, *key: str) -> DataFrame:
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """``(host, paths)``: the nodes of every host's style tree that its pages can do without.
 
-    A node is as important as the most important node in it.
+    A node is as important as the most important node in it.  Copies of a page
+    count once per host, and once in what is usual over all hosts.
     """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = Counter(
-                (host, *row)
-                for host, source in zip(batch["host"], batch["html"], strict=True)
-                for row in describe_nodes(parse_page(source))
-            )
-            rows = [(*row, pages) for row, pages in seen.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "aspect", "value", "pages"])
-
-    values = pages.select(_host().alias("host"), "html").mapInPandas(
-        describe, "host string, path string, aspect string, value long, pages long"
+            rows = {}
+            for host, source in zip(batch["host"], batch["html"], strict=True):
+                nodes = describe_nodes(parse_page(source))
+                rows[host, _digest(repr(nodes))] = [list(column) for column in zip(*nodes, strict=True)]
+            yield pd.DataFrame([(*page, *nodes) for page, nodes in rows.items()], columns=["host", "page", "path", "style", "text"])
+
+    described = pages.select(_host().alias("host"), "html").mapInPandas(
+        describe, "host string, page long, path array<string>, style array<long>, text array<long>"
     )
-    values = materialize(values.groupBy("host", "path", "aspect", "value").agg(F.sum("pages").alias("pages")), "node_values")
-    everywhere = _importance(values).select("path", F.col("importance").alias("usual"))
-    own = _importance(values, "host").join(everywhere, "path")
+    distinct = materialize(described.dropDuplicates(["host", "page"]), "distinct_pages")
+    everywhere = _importance(distinct.dropDuplicates(["page"])).select("path", F.col("importance").alias("usual"))
+    own = _importance(distinct, "host").join(everywhere, "path")
     blended = (F.col("pages") * F.col("importance") + PRIOR_PAGES * F.col("usual")) / (F.col("pages") + PRIOR_PAGES)
     steps = F.split("path", "/")
     around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.concat_ws("/", F.slice(steps, 1, n)))

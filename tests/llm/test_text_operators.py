@@ -175,3 +175,16 @@ def test_page_text(spark):
     found = page_text.extract_text(pages)
     assert {r.page_id: r.text for r in found.collect()} == want
     assert page_text.extract_text(pages.limit(0)).collect() == []
+
+
+def test_copies_of_a_page_do_not_cut_articles(spark):
+    rng = random.Random(7)
+    articles = [sentence(rng, "aa", 20) for _ in range(101)]
+    texts = [articles[max(0, i - 899)] for i in range(1000)]  # the first page is stored 900 times
+    page = "<body><div><p>Our shop is open</p></div><article><h1>News</h1><section><p>{}</p></section></article><!-- {} --></body>"
+    rows = [(i, "http://news.example.com", page.format(t, i % 3)) for i, t in enumerate(texts)]
+    rows += [(1000 + i, f"http://copy{i}.example.com", page.format(texts[0], 0)) for i in range(900)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    by_id = {r.page_id: r.text for r in found.collect()}
+    assert [by_id[i] for i in range(1000)] == texts
+    assert all(texts[0] in by_id[i] for i in range(1000, 1900))
