@@ -119,6 +119,9 @@ DISGUISED = [
     ("mail jаne@exаmple.com", "email", "jаne@exаmple.com"),  # Cyrillic letters
     ("call plus one seven one seven five five five zero two zero two.", "phone", "plus one seven one seven five five five zero two zero two"),
     ("card ４１１１１１１１１１１１１１１１ ok", "card", "４１１１１１１１１１１１１１１１"),
+    ("host 10[.]0[.]0[.]5 is down", "ip", "10[.]0[.]0[.]5"),
+    ("host 10 dot 0 dot 0 dot 5 is down", "ip", "10 dot 0 dot 0 dot 5"),
+    ("host 10 (dot) 0.0 {.} 5 is down", "ip", "10 (dot) 0.0 {.} 5"),
 ]
 
 
