@@ -150,12 +150,15 @@ def find_disguised(text: str) -> list[Span]:
 
 
 def find_identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans: the plain ones and disguised ones that overlap none of them.
+    """Plain spans, and all spans: the plain ones and disguised ones that reach beyond them.
 
+    A disguised span may hold a plain one, which found only the undisguised
+    part of the same identifier; one inside a plain span of its kind adds nothing.
     Spans are ordered by start, then by kind as in ``KINDS``.
     """
     plain = find_plain(text or "")
-    more = [s for s in find_disguised(text or "") if all(s[2] <= p[1] or p[2] <= s[1] for p in plain)]
+    within = lambda s, p: s[0] == p[0] and p[1] <= s[1] and s[2] <= p[2]
+    more = [s for s in find_disguised(text or "") if not any(within(s, p) for p in plain)]
     return plain, sorted({*plain, *more}, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

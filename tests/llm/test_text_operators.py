@@ -144,6 +144,20 @@ def test_disguised_identifiers_point_at_their_source(text, kind, source):
     assert (kind, text.index(source), text.index(source) + len(source)) in spans and not plain
 
 
+@pytest.mark.parametrize(
+    ("text", "part", "whole"),
+    [
+        ("mail jаne@example.com now", "ne@example.com", "jаne@example.com"),  # a Cyrillic letter in the mailbox only
+        ("mail john dot smith@example.com now", "smith@example.com", "john dot smith@example.com"),
+        ("mail jane@mail.example dot com now", "jane@mail.example", "jane@mail.example dot com"),
+    ],
+)
+def test_partly_disguised_identifiers_are_found_whole(text, part, whole):
+    place = lambda s: ("email", text.index(s), text.index(s) + len(s))
+    plain, spans = personal_data.find_identifiers(text)
+    assert plain == [place(part)] and set(spans) == {place(part), place(whole)}
+
+
 def test_clean_texts_have_no_identifiers():
     for text in ("We met at noon. Dot the i at one or two places.", "one two three", "Größe 12 345, à 10.5 %", "a" * 300_000):
         assert personal_data.find_identifiers(text) == ([], [])
