@@ -10,7 +10,7 @@ stored many times does not make its own article look like part of the frame.
 
 A host with few pages says little about its nodes, so a node's importance is
 drawn towards that of the same path over all hosts.  Elements whose tag, role
-or class names them as page furniture (menus, footers, adverts, forms, reader
+or a whole word of their class or id names them as page furniture (menus, footers, adverts, forms, reader
 comments and so on) count as unimportant whatever they contain.
 """
 
@@ -36,19 +36,19 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
 _FURNITURE_TAGS = frozenset("head nav header footer aside form button select dialog menu".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
+# whole words only; the header of an article, a post or the main part holds its headline
 _FURNITURE_NAMES = re.compile(
-    r"^(?:(?:site|page|main|top|bottom|left|right|global|user|reader|article|post)[-_]?)?"
+    r"(?!(?:page|main|article|post)[-_]?header)(?:(?:site|page|main|top|bottom|left|right|global|user|reader|article|post)[-_]?)?"
     r"(?:ads?|adverts?|advertisements?|advertising|sponsored|sponsor|promo|promotion|banner|cookies?|consent|gdpr|notices?|popup|modal"
     r"|overlay|alert|nav|navbar|navigation|menus?|breadcrumbs?|header|masthead|footer|sidebar|aside|widgets?|related|recommended"
-    r"|share|sharing|social|newsletter|subscribe|subscription|login|signup|search|comments?|disqus|replies|pagination|pager|toolbar)"
-    r"(?:$|[-_](?!free))",
+    r"|share|sharing|social|newsletter|subscribe|subscription|login|signup|search|comments?|disqus|replies|pagination|pager|toolbar)",
     re.IGNORECASE,
 )
 # An opening tag ends these when they are open and nothing but inline elements lies between.
@@ -63,13 +63,13 @@ _ENDS_PARAGRAPH = frozenset(
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in the style tree, and whether it is page furniture."""
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
+    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
     names = f"{found.get('class', '')} {found.get('id', '')}".split()
     furniture = (
         tag in _FURNITURE_TAGS
         or "hidden" in found
         or found.get("role", "").lower() in _FURNITURE_ROLES
-        or (tag not in ("html", "body", "main", "article") and any(map(_FURNITURE_NAMES.match, names)))
+        or (tag not in ("html", "body", "main", "article") and any(map(_FURNITURE_NAMES.fullmatch, names)))
     )
     return ".".join([tag, *sorted(found.get("class", "").lower().split())]), furniture
 

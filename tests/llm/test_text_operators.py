@@ -205,3 +205,24 @@ def test_copies_of_a_page_do_not_cut_articles(spark):
     by_id = {r.page_id: r.text for r in found.collect()}
     assert [by_id[i] for i in range(1000)] == texts
     assert all(texts[0] in by_id[i] for i in range(1000, 1900))
+
+
+@pytest.mark.parametrize(
+    ("element", "kept"),
+    [
+        ("<div style='overflow:hidden'>", True),
+        ("<div aria-hidden=false data-role='menu'>", True),
+        ("<p title='class=ads hidden'>", True),
+        ("<a href=/hidden-gems>", True),
+        ("<section id='related-work'>", True),
+        ("<h2 id=search-algorithms>", True),
+        ("<div class='post-header'>", True),
+        ("<div hidden>", False),
+        ("<div class='wide Sidebar'>", False),
+        ("<div id=site-footer>", False),
+        ("<ul role=menu>", False),
+    ],
+)
+def test_furniture_is_told_by_whole_names(element, kept):
+    root = page_text.parse_page(f"<article>Tea {element}and milk")
+    assert page_text.page_text(root, frozenset()) == ("Tea and milk" if kept else "Tea")
