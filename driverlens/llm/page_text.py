@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +29,6 @@ from driverlens.session import materialize, ship_package
 
 MIN_IMPORTANCE = 0.2
 PRIOR_PAGES = 10
-_MAX_DEPTH = 12
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|$)"
@@ -75,11 +74,15 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
 
 
 class Node:
-    """An element of a page: its path in the style tree, its texts, and the elements in it."""
+    """An element of a page: its path in the style tree, its texts, and the elements in it.
+
+    A path is a hash of the parent's path and the element's name, so it takes
+    the same room at any depth.
+    """
 
     __slots__ = ("tag", "path", "furniture", "parts")
 
-    def __init__(self, tag: str, path: str, furniture: bool):
+    def __init__(self, tag: str, path: int, furniture: bool):
         self.tag, self.path, self.furniture = tag, path, furniture
         self.parts: list[str | Node] = []
 
@@ -87,7 +90,7 @@ class Node:
 def parse_page(source: str | None) -> Node:
     """The tree of a page's elements.  Missing and stray closing tags are forgiven, as browsers do."""
     source = source or ""
-    root = Node("", "", False)
+    root = Node("", 0, False)
     open_nodes, done = [root], 0
 
     def close(tags: tuple[str, ...], through: frozenset[str]) -> None:
@@ -116,9 +119,9 @@ def parse_page(source: str | None) -> Node:
             close(("p",), _INLINE)
         name, furniture = _describe(tag, m[4])
         parent = open_nodes[-1]
-        # inline and empty elements belong to their block; very deep ones share a path
-        own = tag not in _INLINE and tag not in _VOID and parent.path.count("/") < _MAX_DEPTH
-        path = f"{parent.path}/{name}" if own else parent.path
+        # inline and empty elements belong to their block
+        own = tag not in _INLINE and tag not in _VOID
+        path = _digest(f"{parent.path}/{name}") if own else parent.path
         node = Node(tag, path, furniture)
         parent.parts.append(node)
         if tag not in _VOID and not m[4].endswith("/"):
@@ -132,47 +135,51 @@ def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def describe_nodes(root: Node) -> list[tuple[str, int, int | None]]:
-    """``(path, style, text)`` of a page's nodes, furniture left out.
+def describe_nodes(root: Node) -> list[tuple[int, int | None, int, int | None]]:
+    """``(path, parent, style, text)`` of a page's nodes, furniture left out.
 
     ``style`` stands for the sequence of elements in a node, ``text`` for what
-    it says outside inner blocks, if anything.
+    it says outside inner blocks, if anything.  The root has no parent.
     """
-    found: dict[str, tuple[list[str], list[str]]] = {}
-
-    def visit(node: Node) -> None:
-        styles, texts = found.setdefault(node.path, ([], []))
-        for part in node.parts:
+    found: dict[int, tuple[int | None, list[str], list[str]]] = {root.path: (None, [], [])}
+    open_nodes = [(root.path, iter(root.parts))]  # not recursive: pages may be nested deeper than Python's stack
+    while open_nodes:
+        path, parts = open_nodes[-1]
+        _, styles, texts = found[path]
+        for part in parts:
             if isinstance(part, str):
                 texts.append(part)
             elif not part.furniture:
-                if part.path != node.path:
-                    styles.append(part.path)
-                visit(part)
-
-    visit(root)
+                if part.path != path:
+                    styles.append(str(part.path))
+                    found.setdefault(part.path, (path, [], []))
+                open_nodes.append((part.path, iter(part.parts)))
+                break
+        else:
+            open_nodes.pop()
     rows = []
-    for path, (styles, texts) in found.items():
+    for path, (parent, styles, texts) in found.items():
         words = " ".join("".join(texts).split())
-        rows.append((path, _digest("\n".join(styles)), _digest(words) if words else None))
+        rows.append((path, parent, _digest(",".join(styles)), _digest(words) if words else None))
     return rows
 
 
-def page_text(root: Node, unimportant: frozenset[str] | set[str]) -> str:
+def page_text(root: Node, unimportant: frozenset[int] | set[int]) -> str:
     """Text of the page without furniture and unimportant nodes: blocks joined by one space."""
     pieces: list[str] = []
-
-    def visit(node: Node) -> None:
-        for part in node.parts:
+    open_nodes = [(root, iter(root.parts))]
+    while open_nodes:
+        node, parts = open_nodes[-1]
+        for part in parts:
             if isinstance(part, str):
                 pieces.append(part)
             elif not part.furniture and (part.path == node.path or part.path not in unimportant):
-                space = "" if part.tag in _INLINE else " "
-                pieces.append(space)
-                visit(part)
-                pieces.append(space)
-
-    visit(root)
+                pieces.append("" if part.tag in _INLINE else " ")
+                open_nodes.append((part, iter(part.parts)))
+                break
+        else:
+            pieces.append("" if node.tag in _INLINE else " ")
+            open_nodes.pop()
     return " ".join("".join(pieces).split())
 
 
@@ -187,20 +194,29 @@ def _importance(pages: DataFrame, *key: str) -> DataFrame:
     The difference is the entropy of the node's values over pages, as a share
     of the highest possible; style and text each count, the larger decides.
     """
-    nodes = pages.select(*key, F.explode(F.arrays_zip("path", "style", "text")).alias("node"))
+    nodes = pages.select(*key, F.explode(F.arrays_zip("path", "parent", "style", "text")).alias("node"))
     aspects = F.create_map(F.lit("style"), "node.style", F.lit("text"), "node.text")
-    values = nodes.select(*key, "node.path", F.explode(aspects).alias("aspect", "value")).where("value is not null")
-    node = [*key, "path", "aspect"]
+    values = nodes.select(*key, "node.path", "node.parent", F.explode(aspects).alias("aspect", "value")).where("value is not null")
+    node = [*key, "path", "parent", "aspect"]
     values = values.groupBy(*node, "value").agg(F.count("*").alias("pages"))
     total = values.groupBy(*node).agg(
         F.sum("pages").alias("pages"), F.sum(F.col("pages") * F.ln("pages")).alias("same")
     )
     entropy = F.when(F.col("pages") > 1, 1 - F.col("same") / (F.col("pages") * F.ln("pages"))).otherwise(1.0)
-    return total.withColumn("entropy", entropy).groupBy(*key, "path").agg(
+    return total.withColumn("entropy", entropy).groupBy(*key, "path", "parent").agg(
         F.max("pages").alias("pages"), F.max("entropy").alias("importance")
     )
 
 
+def unneeded_nodes(paths: Iterable[int], parents: Iterable[int], needed: Iterable[bool]) -> list[int]:
+    """The ``paths`` that are not needed, nor have a needed node anywhere in them."""
+    above = dict(zip(map(int, paths), map(int, parents), strict=True))
+    for path in [path for path, is_needed in zip(list(above), needed, strict=True) if is_needed]:
+        while path in above:
+            path = above.pop(path)
+    return list(above)
+
+
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """``(host, paths)``: the nodes of every host's style tree that its pages can do without.
 
@@ -208,26 +224,37 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     count once per host, and once in what is usual over all hosts.
     """
 
+    columns = ["host", "page", "path", "parent", "style", "text"]
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = {}
             for host, source in zip(batch["host"], batch["html"], strict=True):
                 nodes = describe_nodes(parse_page(source))
                 rows[host, _digest(repr(nodes))] = [list(column) for column in zip(*nodes, strict=True)]
-            yield pd.DataFrame([(*page, *nodes) for page, nodes in rows.items()], columns=["host", "page", "path", "style", "text"])
+            yield pd.DataFrame([(*page, *nodes) for page, nodes in rows.items()], columns=columns)
 
     described = pages.select(_host().alias("host"), "html").mapInPandas(
-        describe, "host string, page long, path array<string>, style array<long>, text array<long>"
+        describe, "host string, page long, path array<long>, parent array<long>, style array<long>, text array<long>"
     )
     distinct = materialize(described.dropDuplicates(["host", "page"]), "distinct_pages")
     everywhere = _importance(distinct.dropDuplicates(["page"])).select("path", F.col("importance").alias("usual"))
     own = _importance(distinct, "host").join(everywhere, "path")
     blended = (F.col("pages") * F.col("importance") + PRIOR_PAGES * F.col("usual")) / (F.col("pages") + PRIOR_PAGES)
-    steps = F.split("path", "/")
-    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.concat_ws("/", F.slice(steps, 1, n)))
-    within = own.select("host", F.explode(around).alias("path"), blended.alias("importance"))
-    within = within.groupBy("host", "path").agg(F.max("importance").alias("importance"))
-    return within.where(F.col("importance") < MIN_IMPORTANCE).groupBy("host").agg(F.collect_set("path").alias("paths"))
+    own = own.select("host", "path", "parent", blended.alias("importance"))
+    # every important node tells its parent; above that, only unimportant nodes are left to pass it on
+    itself = F.struct("path", "parent", "importance", F.lit(False).alias("needed"))
+    above = F.struct(F.col("parent").alias("path"), F.lit(None).cast("long"), F.lit(None).cast("double"), F.col("importance") >= MIN_IMPORTANCE)
+    told = own.select("host", F.inline(F.array(itself, above.cast("struct<path: long, parent: long, importance: double, needed: boolean>"))))
+    told = told.groupBy("host", "path").agg(*(F.max(c).alias(c) for c in ("parent", "importance", "needed")))
+    low = told.where(F.col("importance") < MIN_IMPORTANCE).groupBy("host").agg(F.collect_list(F.struct("path", "parent", "needed")).alias("nodes"))
+
+    @F.pandas_udf("array<long>")
+    def without_needed(paths: pd.Series, parents: pd.Series, needed: pd.Series) -> pd.Series:
+        return pd.Series([unneeded_nodes(*nodes) for nodes in zip(paths, parents, needed, strict=True)], dtype=object)
+
+    parents = F.transform("nodes", lambda n: F.coalesce(n.parent, F.lit(0)))
+    return low.select("host", without_needed("nodes.path", parents, "nodes.needed").alias("paths"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -241,7 +268,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(sources: pd.Series, paths: pd.Series) -> pd.Series:
-        cut = [frozenset(p) if p is not None else frozenset() for p in paths]
+        cut = [frozenset(p.tolist()) if p is not None else frozenset() for p in paths]
         return pd.Series([page_text(parse_page(s), c) for s, c in zip(sources, cut, strict=True)], dtype=object)
 
     named = pages.select("page_id", "url", "html", _host().alias("host")).join(low, "host", "left")

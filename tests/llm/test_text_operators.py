@@ -226,3 +226,18 @@ def test_copies_of_a_page_do_not_cut_articles(spark):
 def test_furniture_is_told_by_whole_names(element, kept):
     root = page_text.parse_page(f"<article>Tea {element}and milk")
     assert page_text.page_text(root, frozenset()) == ("Tea and milk" if kept else "Tea")
+
+
+def test_deeply_nested_frames_are_cut(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, "aa", 20) for _ in range(40)]
+    page = "<body>" + "<div>" * 20 + "<section><p>Our shop is open</p></section><article><div><p>{}</p></div></article>"
+    rows = [(i, "http://deep.example.com", page.format(t)) for i, t in enumerate(texts)]
+    rows.append((40, "http://deeper.example.com", "<div><b>" * 3000 + "end"))
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == dict(enumerate([*texts, "end"]))
+
+
+def test_nodes_around_needed_ones_are_needed():
+    # 1 > 2 > 3 > 4 and 1 > 5 > 6
+    assert page_text.unneeded_nodes([6, 5, 1, 2, 3, 4], [5, 1, 0, 1, 2, 3], [False, False, False, False, True, False]) == [6, 5, 4]
