@@ -5,11 +5,14 @@ the same range of offsets are hashed together, then those of neighbouring
 ranges, up to one root per archive.  Two replicas are compared root by root;
 only branches that differ are followed down, so damage is located after
 reading few hashes of the trees.
+
+Every record is a gzip member of its own, so a damaged one leaves the others
+readable.  Records that only begin elsewhere, since one before them grew or
+shrank, are told from damaged ones by their hashes.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
 import zlib
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driverlens.session import output_path, ship_package
@@ -27,6 +30,9 @@ RANGE_BITS = 16  # records that begin in the same 64 KB share a node
 FANOUT_BITS = 8  # 256 nodes share a parent
 LEVELS = 4  # up to ranges of 2 ** 40 bytes, more than an archive holds
 
+_MEMBER = b"\x1f\x8b\x08"
+_MEMBER_BYTES = 1 << 23
+_READ_BYTES = 1 << 14
 _LENGTH = re.compile(rb"\r\nContent-Length: *([0-9]+)", re.IGNORECASE)
 
 
@@ -47,6 +53,48 @@ def _record(date: str) -> Column:
     )
 
 
+def pack_record(record: bytes) -> bytes:
+    """The record as a gzip member of its own; only one of more than 8 MB takes several."""
+    members = []
+    for at in range(0, max(len(record), 1), _MEMBER_BYTES):
+        packer = zlib.compressobj(wbits=31)
+        members += [packer.compress(record[at : at + _MEMBER_BYTES]), packer.flush()]
+    return b"".join(members)
+
+
+def count_archives(pages: DataFrame, size: int = ARCHIVE_BYTES) -> int:
+    """How many archives of about ``size`` bytes of HTML the pages fill."""
+    return int((pages.agg(F.sum(F.octet_length("html").cast("long"))).first()[0] or 0) // size + 1)
+
+
+def pack_pages(pages: DataFrame, archives: int, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """``(page_id, archive, value)``: every page as a packed record, dealt to archives by a hash of its id and url."""
+    ship_package(pages.sparkSession)
+
+    @F.pandas_udf("binary")
+    def pack(records: pd.Series) -> pd.Series:
+        return records.map(lambda r: pack_record(f"{r}\r\n\r\n".encode()))
+
+    archive = F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).cast("int")
+    return pages.select("page_id", archive.alias("archive"), pack(_record(date)).alias("value"))
+
+
+def write_packed(packed: DataFrame, archives: int, path: str) -> None:
+    """Write ``packed(page_id, archive, value)`` as one file per archive, ordered by id."""
+    spark = packed.sparkSession
+    ordered = packed.repartitionById(archives, F.col("archive")).sortWithinPartitions("archive", "page_id", "value")
+    # A member ends with the highest byte of its length, which is 0 up to 16 MB: the text writer puts it
+    # back as line separator, and so writes the members as they are.
+    value = F.expr("substring(value, 1, octet_length(value) - 1)").cast("string")
+    ordered.select("archive", value.alias("value")).write.partitionBy("archive").text(path, lineSep="\0")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for file in files.globStatus(hadoop.Path(path, "archive=*/part-*.txt")):
+        written = file.getPath()
+        if not files.rename(written, hadoop.Path(written.getParent(), written.getName().removesuffix(".txt") + ".warc.gz")):
+            raise OSError(f"cannot name {written.toString()} as an archive")
+
+
 def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z", size: int = ARCHIVE_BYTES) -> None:
     """Write ``pages(page_id, url, html, ...)`` as gzipped WARC files of about ``size`` bytes of HTML.
 
@@ -54,14 +102,41 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
     pages give records without content, repeated rows repeated records; other
     columns are not written.
     """
-    total = pages.agg(F.sum(F.octet_length("html").cast("long"))).first()[0] or 0
-    archives = total // size + 1
-    named = pages.select("page_id", F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).alias("archive"), _record(date).alias("value"))
-    # one task and file per archive; the line separator is the two empty lines that end a record
-    ordered = named.repartitionById(int(archives), F.col("archive").cast("int")).sortWithinPartitions("archive", "page_id", "value")
-    ordered.select("archive", "value").write.partitionBy("archive").option("compression", "gzip").text(
-        path, lineSep="\r\n\r\n"
-    )
+    archives = count_archives(pages, size)
+    write_packed(pack_pages(pages, archives, date), archives, path)
+
+
+def _unpack_member(packed: memoryview, start: int) -> tuple[bytes, int] | None:
+    """Content and end of the gzip member at ``start``, or None if it is damaged."""
+    reader, pieces, at = zlib.decompressobj(wbits=31), [], start
+    try:
+        while not reader.eof and at < len(packed):
+            pieces.append(reader.decompress(packed[at : at + _READ_BYTES]))
+            at = min(at + _READ_BYTES, len(packed))
+    except zlib.error:
+        return None
+    return (b"".join(pieces), at - len(reader.unused_data)) if reader.eof else None
+
+
+def unpack_archive(packed: bytes) -> Iterator[tuple[bytes, bool]]:
+    """``(data, intact)``: the content of neighbouring intact members, and what lies between them as it stands."""
+    whole, intact, at = memoryview(packed), [], 0
+    while at < len(packed):
+        member = _unpack_member(whole, at)
+        if member:
+            intact.append(member[0])
+            at = member[1]
+            continue
+        if intact:
+            yield b"".join(intact), True
+        start, intact = at, []
+        while at < len(packed) and not member:
+            at = packed.find(_MEMBER, at + 1)
+            at = at if at >= 0 else len(packed)
+            member = _unpack_member(whole, at)
+        yield packed[start:at], False
+    if intact:
+        yield b"".join(intact), True
 
 
 def split_records(data: bytes) -> Iterator[tuple[int, int]]:
@@ -105,21 +180,20 @@ def hash_trees(spark: SparkSession, path: str) -> DataFrame:
     """``(archive, level, node, length, hash)`` of the hash trees of all archives under ``path``.
 
     Level 0 holds the records by their offset in the unpacked archive, the top
-    level the archive's root.  A file that cannot be unpacked counts as one
-    record.  An archive is named by its ``archive=`` folder, or else its file.
+    level the archive's root.  What cannot be unpacked counts as one record up to
+    the next gzip member that can.  An archive is named by its ``archive=`` folder, or else its file.
     """
     ship_package(spark)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, packed in zip(batch["archive"], batch["content"], strict=True):
-                try:
-                    data = gzip.decompress(packed)
-                    spans = list(split_records(data))
-                except (OSError, EOFError, zlib.error):
-                    data, spans = packed, [(0, len(packed))]
-                whole = memoryview(data)
-                records = [(a, b - a, hashlib.sha256(whole[a:b]).hexdigest()) for a, b in spans]
+                records, offset = [], 0
+                for data, intact in unpack_archive(packed):
+                    whole = memoryview(data)
+                    spans = split_records(data) if intact else [(0, len(data))]
+                    records += [(offset + a, b - a, hashlib.sha256(whole[a:b]).hexdigest()) for a, b in spans]
+                    offset += len(data)
                 tree = pd.DataFrame(tree_nodes(records), columns=["level", "node", "length", "hash"])
                 tree.insert(0, "archive", archive)
                 yield tree
@@ -137,8 +211,9 @@ def compare_replicas(expected: DataFrame, found: DataFrame) -> DataFrame:
 
     Roots are compared first, then only the children of nodes that differ.
     ``problem`` is ``changed``, ``missing`` (no record begins at that offset
-    in the second replica) or ``unexpected`` (none does in the first).  Equal
-    replicas give no rows.
+    in the second replica), ``unexpected`` (none does in the first) or
+    ``moved`` (the same record begins elsewhere in the second).  Equal replicas
+    give no rows.
     """
     both = expected.withColumn("_found", F.lit(False)).unionByName(found.withColumn("_found", F.lit(True)))
     path = output_path(both.sparkSession, "hash_trees")
@@ -165,8 +240,21 @@ def compare_replicas(expected: DataFrame, found: DataFrame) -> DataFrame:
             )
             .where(~F.col("_hash").eqNullSafe(F.col("_found_hash")))
         )
-    problem = F.when(F.col("_found_hash").isNull(), "missing").when(F.col("_hash").isNull(), "unexpected").otherwise("changed")
-    return differing.select("archive", F.col("node").alias("offset"), "length", "found_length", problem.alias("problem"))
+    one = F.struct(F.lit(False).alias("_found"), F.col("node").alias("offset"), F.col("length").alias("size"), F.col("_hash").alias("hash"))
+    other = F.struct(F.lit(True).alias("_found"), F.col("node").alias("offset"), F.col("found_length").alias("size"), F.col("_found_hash").alias("hash"))
+    records = differing.select("archive", F.inline(F.array(one, other))).where("hash is not null")
+    copy = F.row_number().over(Window.partitionBy("archive", "hash", "_found").orderBy("offset"))
+    paired = records.withColumn("copy", copy).groupBy("archive", "hash", "copy")
+    paired = paired.agg(
+        F.coalesce(side("offset", False), side("offset", True)).alias("offset"),
+        side("size", False).alias("length"),
+        side("size", True).alias("found_length"),
+        (F.count("*") == 2).alias("moved"),
+    )
+    places = paired.groupBy("archive", "offset", "moved").agg(F.max("length").alias("length"), F.max("found_length").alias("found_length"))
+    problem = F.when(F.col("moved"), "moved").when(F.col("found_length").isNull(), "missing")
+    problem = problem.when(F.col("length").isNull(), "unexpected").otherwise("changed")
+    return places.select("archive", "offset", "length", "found_length", problem.alias("problem"))
 
 
 def audit_archives(spark: SparkSession, path: str, replica: str) -> DataFrame:

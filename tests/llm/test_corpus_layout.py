@@ -96,6 +96,31 @@ def test_archives_round_trip_and_damage_is_located(spark, tmp_path):
     assert sum(map(len, by_archive.values())) == len(found)
 
 
+def test_damage_leaves_the_other_records_of_an_archive_readable(spark, tmp_path):
+    rows = [(i, f"http://e.example/{i}", f"<p>page {i}</p>" * (i % 7 + 1)) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    first, second = (str(tmp_path / name) for name in ("first", "second"))
+    web_archives.write_archives(pages, first)
+    web_archives.write_archives(pages, second)
+    (file,) = Path(second).rglob("*.gz")
+    packed = file.read_bytes()
+    data = gzip.decompress(packed)
+    spans = list(web_archives.split_records(data))
+    members = [web_archives.pack_record(data[a:b]) for a, b in spans]
+    assert b"".join(members) == packed and len(members) == 60
+
+    # made-up damage: a flipped byte in the file, then a record that grows
+    at = len(b"".join(members[:20])) + 40
+    flipped = packed[:at] + bytes([packed[at] ^ 255]) + packed[at + 1 :]
+    start, end = spans[20]
+    grown = b"".join([*members[:20], web_archives.pack_record(data[start : end - 4] + b"more\r\n\r\n"), *members[21:]])
+    for damaged in (flipped, grown):
+        file.write_bytes(damaged)
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)  # Hadoop's checksums would notice the change
+        found = {r.offset: r.problem for r in web_archives.audit_archives(spark, first, second).collect()}
+        assert found == {start: "changed"} | {a: "moved" for a, _ in spans[21:]}
+
+
 def test_pipeline_cleans_a_small_corpus(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     corpus = corpus_pipeline.run(spark, sf001)
