@@ -63,8 +63,16 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id or, for documents without one, a hash of their text."""
+    return docs.withColumn("_key", F.coalesce("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text"))))
+
+
 def _occurrences(docs: DataFrame, windows: DataFrame, half: int) -> DataFrame:
-    """``(doc_id, start, length, window)`` for every place where a window stands in a document."""
+    """``(doc_id, start, length, window)`` for every place where a window stands in a document.
+
+    Documents without an id stand under their key.
+    """
     spark = docs.sparkSession
     parts = (
         windows.select("window", "length")
@@ -78,7 +86,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, half: int) -> DataFrame:
     parts = materialize(parts, "window_shingles")
     known = materialize(parts.select("shingle", "size").distinct(), "benchmark_shingles")
 
-    words = docs.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
+    words = _with_keys(docs).where("_key is not null").select(F.col("_key").alias("doc_id"), _words(F.col("text")).alias("words"))
     found = spark.createDataFrame([], "doc_id long, n_words int, position int, shingle string")
     # At most `half` sizes: one, unless the benchmark has items shorter than a shingle.
     for size in sorted(row["size"] for row in known.select("size").distinct().collect()):
@@ -141,10 +149,10 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     it is shorter.  Null texts have no words; items without words match
     nothing.  Items without an id count as hits but are not listed.  Repeated
     documents are reported once per row; rows that share an id share their
-    hits, and rows without one are not searched.  Other columns are not read.
+    hits, as do rows without one that share their text.  Other columns are not read.
     """
-    counted = docs.select("doc_id", _count_words(F.col("text")).cast("long").alias("n_words"))
-    return counted.join(_hits(docs, items, window), "doc_id", "left").select(
+    counted = _with_keys(docs).select("doc_id", "_key", _count_words(F.col("text")).cast("long").alias("n_words"))
+    return counted.join(_hits(docs, items, window).withColumnRenamed("doc_id", "_key"), "_key", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -157,8 +165,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a window of benchmark text; all columns pass."""
     windows = materialize(_windows(items, window), "benchmark_windows")
-    hit = _occurrences(docs, windows, (window + 1) // 2).select("doc_id").distinct()
-    return without_ids(docs, materialize(hit, "contaminated"), "doc_id")
+    hit = _occurrences(docs, windows, (window + 1) // 2).select(F.col("doc_id").alias("_key")).distinct()
+    return without_ids(_with_keys(docs), materialize(hit, "contaminated"), "_key").drop("_key")
 
 
 def benchmark_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
