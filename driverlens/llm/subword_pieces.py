@@ -16,9 +16,10 @@ from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from driverlens.session import ship_package
@@ -28,7 +29,8 @@ SPACE = "▁"  # stands for a space in pieces
 _NO_PIECE = -1  # a character that no piece holds
 _NEVER = float("-inf")  # the score of neighbours that make no piece
 _SHORT = 64  # segments up to this length are worth remembering
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
+_ROWS = 500  # rows converted at a time
 # Ways to cut a text, the finest first: spaces with a run of letters or of other characters; spaces with a word.
 _SEGMENTS = (
     re.compile(f"{SPACE}*(?:[^\\W\\d_²]+|(?:[\\d_²]|[^\\w{SPACE}])+)|{SPACE}+"),
@@ -71,6 +73,8 @@ class PieceEnds:
 class Followers(dict):
     """For one piece: which pieces can stand behind it.  Each is tested when first asked for."""
 
+    __slots__ = ("codec", "piece")
+
     def __init__(self, piece: str, codec: PieceCodec):
         self.piece, self.codec = piece, codec
 
@@ -194,34 +198,55 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def _with_column(name: str, kind: str, rows: DataFrame, source: str, model_path: str, convert) -> DataFrame:
+def _converted(rows: DataFrame, source: str, model_path: str, steps: list[tuple]) -> DataFrame:
+    """``rows`` with a new column for each step ``(name, type, conversion)``, made from the value of the step before."""
     spark = rows.sparkSession
     ship_package(spark)
     with open(model_path, "rb") as file:  # below a megabyte
         model = spark.sparkContext.broadcast(file.read())
-
-    @F.pandas_udf(kind)
-    def converted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    made = StructType([StructField(name, kind) for name, kind, _ in steps])
+    replaced = {name.lower() for name in made.names}
+    kept = [i for i, name in enumerate(rows.columns) if name.lower() not in replaced]
+    read = [name.lower() for name in rows.columns].index(source.lower())
+    schema = StructType([rows.schema[i] for i in kept] + made.fields)
+    names = schema.names
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
         for batch in batches:
-            yield pd.Series([convert(codec, value) for value in batch], dtype=object)
+            for start in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(start, _ROWS)
+                values, columns = part.column(read).to_pylist(), [part.column(i) for i in kept]
+                for _, kind, step in steps:
+                    values = [step(codec, value) for value in values]
+                    columns.append(pa.array(values, pa.binary() if isinstance(kind, BinaryType) else pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.mapInArrow(convert, schema)
+
 
-    return rows.withColumn(name, converted(source))
+def _decoded(codec: PieceCodec, ids: bytes | None) -> str | None:
+    return None if ids is None else codec.decode(ids)
 
 
-def encode_texts(docs: DataFrame, model_path: str, text: str = "text", into: str = "ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_path: str, text: str = "text", into: str = "ids", decoded: str | None = None
+) -> DataFrame:
     """``docs`` with column ``into``: the ids of each whole text as little-endian unsigned 32-bit integers.
 
-    Null and empty texts have the begin and end ids only.  Work and memory grow
-    with the length of a text, not faster.  Repeated rows are encoded alike and
-    other columns pass through; a column already named ``into`` is replaced.
+    With ``decoded``, a column of that name gets the text that the ids stand
+    for, in the same pass.  Null and empty texts have the begin and end ids
+    only.  Work and memory grow with the length of a text, not faster.
+    Repeated rows are encoded alike and other columns pass through; columns
+    that already have a new column's name are replaced.
     """
-    return _with_column(into, "binary", docs, text, model_path, PieceCodec.encode)
+    back = [(decoded, StringType(), _decoded)] if decoded else []
+    return _converted(docs, text, model_path, [(into, BinaryType(), PieceCodec.encode), *back])
 
 
 def decode_ids(rows: DataFrame, model_path: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """``rows`` with column ``into``: the text of each row's ids, which are packed as by ``encode_texts``.  Null stays null."""
-    return _with_column(into, "string", rows, ids, model_path, lambda codec, x: None if x is None else codec.decode(x))
+    return _converted(rows, ids, model_path, [(into, StringType(), _decoded)])
 
 
 def piece_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -231,8 +256,7 @@ def piece_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """
     model_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, model_path), model_path)
-    return decoded.select(
+    return encode_texts(docs, model_path, decoded="decoded").select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
