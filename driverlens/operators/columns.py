@@ -7,6 +7,9 @@ one pass however many columns it has.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,13 +57,31 @@ def one_hot_levels(df: DataFrame, col: str = "state", prefix: str | None = None)
     )
 
 
+def unique_names(labels: Iterable[str], name: Callable[[str], str] = str) -> dict[str, str]:
+    """A column name for each label: what ``name`` makes of it, with a number where that is taken.
+
+    Spark and Parquet take names that differ only in case as one, so the case
+    does not make a name unique.
+    """
+    names, taken = {}, set()
+    for label in labels:
+        tries = chain([name(label)], (f"{name(label)}_{i}" for i in count(2)))
+        names[label] = next(n for n in tries if n.lower() not in taken)
+        taken.add(names[label].lower())
+    return names
+
+
 def one_hot(df: DataFrame, col: str = "state", levels: list[str] | None = None, prefix: str | None = None) -> DataFrame:
-    """Replace ``col`` by one boolean column per level; a null sets all false; no level is dropped."""
+    """Replace ``col`` by one boolean column per level; a null sets all false; no level is dropped.
+
+    Levels that differ only in case get a number at the end of their column's name (``unique_names``).
+    """
     prefix = f"{col}_" if prefix is None else prefix
     if levels is None:
         found = df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()
         levels = [r[0] for r in found]
-    flags = [F.coalesce(F.col(col) == F.lit(v), F.lit(False)).alias(prefix + v) for v in levels]
+    names = unique_names(levels, lambda level: prefix + level)
+    flags = [F.coalesce(F.col(col) == F.lit(v), F.lit(False)).alias(name) for v, name in names.items()]
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c != col], *flags)
 
 

@@ -9,7 +9,6 @@ answers are read once and never shuffled for enrichment.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ from driverlens.functions.dates import month_start
 from driverlens.operators import enrich
 from driverlens.operators import weather as W
 from driverlens.operators.asof import asof_observations
-from driverlens.operators.columns import incomplete_column_report, null_counts, one_hot, one_hot_levels
+from driverlens.operators.columns import incomplete_column_report, null_counts, one_hot, one_hot_levels, unique_names
 from driverlens.operators.dimension import stored_dimension
-from driverlens.session import output_path
+from driverlens.session import materialize, output_path
 from driverlens.sources.tables import CURRENCIES, read_table
 
 MODEL_COLUMNS = (
@@ -90,17 +89,21 @@ def region_month_dimension(spark: SparkSession, data_dir: str, out_dir: str | No
     Joining it to the answers on (state, year, month), null-safe, gives the
     same result as the four separate joins, with a single broadcast.
     """
-    dim = region_month_dimension_of(
-        read_table(spark, data_dir, "responses"),
+    dim = _region_months(spark, data_dir, read_table(spark, data_dir, "responses"))
+    path = output_path(spark, "region_month_dimension", out_dir)
+    dim.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _region_months(spark: SparkSession, data_dir: str, answers: DataFrame) -> DataFrame:
+    return region_month_dimension_of(
+        answers,
         read_table(spark, data_dir, "region_aliases"),
         enrich.price_sheet_table(read_table(spark, data_dir, "price_sheets")),
         read_table(spark, data_dir, "key_rate"),
         enrich.fx_monthly_mean(read_table(spark, data_dir, "fx_daily")),
         W.weather_monthly_summary(read_table(spark, data_dir, "weather_daily")),
     )
-    path = output_path(spark, "region_month_dimension", out_dir)
-    dim.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
 
 def incomplete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +123,17 @@ FROM responses WHERE state IS NOT NULL GROUP BY state
 """
 
 
-def balance_features(answers: DataFrame, observations: DataFrame, column_name: Callable[[str], str] | None = None) -> DataFrame:
-    """Nearest balance observation of every label, one column per label (sorted), per survey month."""
-    column_name = column_name or _safe_name
+def balance_labels(observations: DataFrame) -> list[str]:
+    """The labels of the balance sheet, sorted."""
+    return sorted(r[0] for r in observations.select("param").distinct().collect())
+
+
+def balance_features(answers: DataFrame, observations: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Nearest balance observation per survey month, one column for each label; ``columns`` names it."""
     months = answers.select("year", "month").distinct().select(month_start("year", "month").alias("target"))
     picked = asof_observations(months, observations, direction="nearest")
-    labels = sorted(r[0] for r in observations.select("param").distinct().collect())
-    wide = picked.groupBy(F.year("target").alias("year"), F.month("target").alias("month")).pivot("param", labels).agg(F.first("value"))
-    return wide.select("year", "month", *[F.col(f"`{p}`").alias(column_name(p)) for p in labels])
+    values = [F.max(F.when(F.col("param") == label, F.col("value"))).alias(name) for label, name in columns.items()]
+    return picked.groupBy(F.year("target").alias("year"), F.month("target").alias("month")).agg(F.count("*"), *values).drop("count(1)")
 
 
 def _safe_name(label: str) -> str:
@@ -144,11 +150,14 @@ def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
     broadcast, so the answers are scanned once and never shuffled; the
     enriched table is written, and one profiling pass over it decides which
     columns survive.  Prices come by aliased region name
-    (``prices_by="region"``) or territory code (``"code"``).
+    (``prices_by="region"``) or territory code (``"code"``).  A second table,
+    ``feature_table_labels``, says which balance label each column holds.
     """
     answers = read_table(spark, data_dir, "responses")
     prices = enrich.price_sheet_table(read_table(spark, data_dir, "price_sheets"))
-    balances = balance_features(answers, enrich.melt_balances(read_table(spark, data_dir, "balances_wide")))
+    observations = enrich.melt_balances(read_table(spark, data_dir, "balances_wide"))
+    columns = unique_names(balance_labels(observations), _safe_name)
+    balances = balance_features(answers, observations, columns)
     out = answers.join(stored_dimension(balances), ["year", "month"], "left")
     if prices_by == "code":
         out = enrich.prices_by_code(out, prices)
@@ -165,25 +174,49 @@ def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = null_counts(enriched)
     dropped = [c for c, n in counts.items() if n > 0 and c not in PROTECTED]
     encoded = one_hot(enriched.drop(*dropped), "state")
+    labels = spark.createDataFrame([(name, label) for label, name in columns.items()], "column_name string, label string")
+    labels.write.mode("overwrite").parquet(output_path(spark, "feature_table_labels", out_dir))
     final_path = output_path(spark, "feature_table", out_dir)
     encoded.write.mode("overwrite").parquet(final_path)
     return spark.read.parquet(final_path)
 
 
-def factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored answers with every outside factor of their region and month, nulls kept.
+def factor_dimension(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """Every outside factor per region and month with scored answers, and what each column holds.
 
     Prices, key rate, rates and weather as in the region-month dimension, one
-    column per balance label, and a 0/1 column per region.  All of it is
-    gathered per region and month, then joined to the answers once.
+    column per balance label and a 0/1 column ``state_<value>`` per region,
+    nulls kept.  The columns are numbered in the order of those names, since
+    labels that differ only in case or punctuation cannot be column names.
     """
-    answers = read_table(spark, data_dir, "responses")
-    dim = region_month_dimension(spark, data_dir)
-    balances = balance_features(answers, enrich.melt_balances(read_table(spark, data_dir, "balances_wide")), str)
-    regions = sorted(r[0] for r in dim.where("state is not null").select("state").distinct().collect())
-    flags = [F.coalesce(F.col("state") == r, F.lit(False)).cast("int").alias(f"state_{r}") for r in regions]
-    dim = dim.select("*", *flags).join(balances, ["year", "month"], "left")
-    dim = stored_dimension(dim.withColumnsRenamed({c: f"_{c}" for c in ("state", "year", "month")}))
-    scored = answers.where(F.col("nps").isNotNull()).select("row_id", "state", "year", "month", "nps")
-    same = [scored[c].eqNullSafe(dim[f"_{c}"]) for c in ("state", "year", "month")]
-    return scored.join(dim, same[0] & same[1] & same[2], "left").drop("_state", "_year", "_month")
+    answers = read_table(spark, data_dir, "responses").where("nps is not null")
+    observations = enrich.melt_balances(read_table(spark, data_dir, "balances_wide"))
+    dim = materialize(_region_months(spark, data_dir, answers), "scored_region_months")
+    regions = [r[0] for r in dim.where("state is not null").select("state").distinct().collect()]
+    shared = [c for c in DIMENSION_COLUMNS if c not in ("state", "year", "month")]
+    factors = [("column", c, c) for c in shared] + [("balance", v, v) for v in balance_labels(observations)]
+    factors = sorted(factors + [("region", r, f"state_{r}") for r in regions], key=lambda factor: factor[2])
+    numbered = {f"factor_{i:04}": factor for i, factor in enumerate(factors)}
+    balances = balance_features(answers, observations, {v: c for c, (kind, v, _) in numbered.items() if kind == "balance"})
+    columns = [
+        F.col(value).alias(c) if kind == "column" else F.coalesce(F.col("state") == value, F.lit(False)).cast("int").alias(c)
+        for c, (kind, value, _) in numbered.items()
+        if kind != "balance"
+    ]
+    dim = dim.select("state", "year", "month", *columns).join(balances, ["year", "month"], "left")
+    return stored_dimension(dim), {c: name for c, (_, _, name) in numbered.items()}
+
+
+def with_factors(answers: DataFrame, dim: DataFrame, columns: list[str]) -> DataFrame:
+    """``answers`` with ``columns`` of every row of ``dim`` for their region and month; a null region is one too."""
+    keys = ["state", "year", "month"]
+    dim = dim.select(*[F.col(c).alias(f"_{c}") for c in keys], *columns)
+    same = [answers[c].eqNullSafe(dim[f"_{c}"]) for c in keys]
+    return answers.join(dim, same[0] & same[1] & same[2], "left").drop(*[f"_{c}" for c in keys])
+
+
+def factor_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """Scored answers with every outside factor of their region and month, and what each factor column holds."""
+    dim, names = factor_dimension(spark, data_dir)
+    scored = read_table(spark, data_dir, "responses").where("nps is not null").select("row_id", "state", "year", "month", "nps")
+    return with_factors(scored, dim, list(names)), names

@@ -14,7 +14,7 @@ from driverlens.operators import stats
 from driverlens.operators import weather as W
 from driverlens.operators.columns import impute_median, null_counts, numeric_candidates, numeric_columns
 from driverlens.operators.split import exact_split
-from driverlens.plans.features import MODEL_COLUMNS, model_table
+from driverlens.plans.features import MODEL_COLUMNS, factor_dimension, model_table, with_factors
 from driverlens.session import materialize, output_path
 from driverlens.sources.tables import read_table, table_path
 
@@ -107,6 +107,35 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(base + "/metrics")
 
 
+def full_forest_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the forest on every complete outside factor, save and reload it, and report error metrics per side.
+
+    Answers carry only the number of their region and month through the split
+    and are then counted, so the wide table of factors never has a row for
+    each answer.  Also writes the names of factors dropped for holding nulls,
+    and the importance of the others.
+    """
+    dim, names = factor_dimension(spark, data_dir)
+    dim = materialize(dim.withColumn("place", F.xxhash64(*dim.columns)), "numbered_factors")
+    counts = null_counts(dim.select(*names))
+    features = [c for c in names if not counts[c]]
+    answers = read_table(spark, data_dir, "responses").where(F.col(TARGET).isNotNull())
+    placed = with_factors(answers.select("row_id", "state", "year", "month", TARGET), dim, ["place"])
+    split = exact_split(materialize(placed, "placed_answers"), SPLIT_SEED, TEST_FRACTION)
+    counted = split.groupBy("split", "place", TARGET).agg(F.count("*").alias("answers"))
+    table = materialize(counted.join(dim.select("place", *features).distinct(), "place"), "counted_answers")
+
+    base = output_path(spark, "full_forest_evaluation", out_dir)
+    RF.save_forest(RF.fit_forest(table.where("split = 'train'"), features, TARGET, rows="answers"), features, base + "/model")
+    model, features = RF.load_forest(base + "/model")
+    scored = RF.score(model, table, features, keep=["split", TARGET, "answers"])
+    RF.regression_metrics(scored, TARGET, "split", len(features), rows="answers").write.mode("overwrite").parquet(base + "/metrics")
+    RF.importances(model, [names[c] for c in features], spark).write.mode("overwrite").parquet(base + "/importance")
+    dropped = [(names[c],) for c in names if counts[c]]
+    spark.createDataFrame(dropped, "column_name string").write.mode("overwrite").parquet(base + "/dropped")
+    return spark.read.parquet(base + "/metrics")
+
+
 def forest_test_sample(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Truth and prediction of the first test answers by row id, from the saved and reloaded forest."""
     info = trained_forest(spark, data_dir)

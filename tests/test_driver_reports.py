@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from driverlens.plans import drivers, modeling
-from driverlens.plans.features import factor_table
+from driverlens.plans.features import factor_table, feature_table_build
 
 
 def test_full_driver_report_ranks_balances_and_matches_pandas(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     report = drivers.full_driver_report(spark, folder).toPandas().set_index("feature")
-    table = factor_table(spark, folder).toPandas()
+    table, names = factor_table(spark, folder)
+    table = table.toPandas().rename(columns=names)
     labels = {r["label"].strip() for r in spark.read.parquet(f"{folder}/balances_wide.parquet").select("label").collect()}
     assert len(report) == drivers.MAX_FEATURES
     assert labels & set(report.index)
@@ -39,3 +40,26 @@ def test_model_jobs_notice_changed_inputs(spark, data_root, tmp_path):
     # months with two key rates repeat their answers in the model table
     assert after["n"] == before.where("year = 2024").count() < before.count()
     assert after["pearson"] is None  # one year only: a constant column
+
+
+def test_names_that_differ_only_in_case_or_punctuation_keep_their_columns(spark, data_root, tmp_path):
+    read = lambda name: spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+    for name in ["region_aliases", "price_sheets", "key_rate", "fx_daily", "weather_daily", "regions"]:
+        read(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    state = F.when(F.col("row_id") % 2 == 0, F.upper("state")).otherwise(F.col("state"))
+    read("responses").withColumn("state", state).write.parquet(f"{tmp_path}/responses.parquet")
+    sheet = read("balances_wide").limit(4).toPandas()
+    sheet["label"] = ["total a b", "total a, b", "Total a b", "other"]
+    spark.createDataFrame(sheet, read("balances_wide").schema).write.parquet(f"{tmp_path}/balances_wide.parquet")
+
+    table, names = factor_table(spark, str(tmp_path))
+    assert {"total a b", "total a, b", "Total a b", "other"} <= set(names.values())
+    states = {r[0] for r in table.where("state is not null").select("state").distinct().collect()}
+    assert {f"state_{s}" for s in states} <= set(names.values())
+    assert len({s.lower() for s in states}) < len(states)
+    assert drivers.full_driver_report(spark, str(tmp_path)).where("feature like 'state_%'").count() > 0
+
+    built = feature_table_build(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len([c for c in built.columns if c.startswith("state_")]) == len(states)
+    labels = spark.read.parquet(f"{tmp_path}/out/feature_table_labels")
+    assert labels.count() == labels.select("column_name").distinct().count() == 4
