@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driverlens.functions.dates import month_start, period_key_dot
-from driverlens.functions.text import collapse_space, parse_locale_number, ustrip
+from driverlens.functions.text import blank_to_null, collapse_space, parse_locale_number, ustrip
 from driverlens.operators.dimension import stored_dimension
 from driverlens.sources.tables import CURRENCIES, DATE_COLUMN
 
@@ -50,7 +50,7 @@ def price_sheet_table(cells: DataFrame, first_data_row: int = 7) -> DataFrame:
 
     Rows before ``first_data_row`` are banner and header; rows with a blank
     territory code are subtotals and are dropped.  A kept row whose code or
-    index is not a number fails the job; an empty index cell stays null.
+    index is not a number fails the job; a null or blank index cell gives null.
     """
     kept = cells.where(F.col("sheet").rlike(SHEET_NAME) & (F.col("row_no") >= first_data_row)).where(
         F.col("c0").isNotNull() & (F.length(ustrip("c0")) > 0)
@@ -62,7 +62,7 @@ def price_sheet_table(cells: DataFrame, first_data_row: int = 7) -> DataFrame:
     indices = {"c2": "cpi", "c3": "food", "c4": "non_food", "c5": "services"}
     problem = F.when(code.isNull(), "territory code")
     for cell, name in indices.items():
-        problem = problem.when(F.col(cell).isNotNull() & parse_locale_number(cell).isNull(), name)
+        problem = problem.when(blank_to_null(cell).isNotNull() & parse_locale_number(cell).isNull(), name)
     where = F.concat(F.lit(" in price sheet "), F.col("sheet"), F.lit(" row "), F.col("row_no").cast("string"))
     failure = F.raise_error(F.concat(F.lit("bad "), problem, where)).cast("boolean")
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from driverlens.functions.dates import month_start
 from driverlens.operators.dimension import stored_dimension
+from driverlens.session import materialize
+from driverlens.sources.batches import commit_batch, committed_batches, read_batches
 from driverlens.sources.tables import WEATHER_MEASURES
 
 # Output name of the window mean of each daily measure.
@@ -135,55 +137,24 @@ SUMMARY_SCHEMA = (
 )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
 def read_stored_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored summary: every committed batch folder under ``table_dir`` (none yet gives an empty table)."""
-    fs, p = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    committed = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("batch=")]
-    if not committed:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(*[f"{table_dir.rstrip('/')}/{n}" for n in committed])
+    """The stored summary: every committed batch under ``table_dir`` (none yet gives an empty table)."""
+    return read_batches(spark, table_dir, committed_batches(spark, table_dir), SUMMARY_SCHEMA)
 
 
 def refresh_weather_summary(spark: SparkSession, answers: DataFrame, regions: DataFrame, daily: DataFrame, table_dir: str) -> DataFrame:
     """Append summaries of surveyed keys not yet stored; stored rows are never recomputed.
 
-    New rows are written to a hidden staging folder (Spark ignores names
-    starting with ``_``) and committed by one rename into ``batch=<id>``, so
-    a run stopped at any point leaves either no trace in the table or the
-    whole batch.  Rerunning finds no missing keys and adds nothing.
+    New rows are a batch that counts once it is committed, so a run stopped at
+    any point leaves either no trace in the table or the whole batch.
+    Rerunning finds no missing keys and adds nothing.
     """
     stored = read_stored_summary(spark, table_dir)
     missing = surveyed_keys(answers, regions).join(stored.select("state", "year", "month"), ["state", "year", "month"], "left_anti")
-    batch = uuid.uuid4().hex
     # The missing keys (a few per region and month) are written once, so the
     # answers are scanned once however often the keys are used below.
-    keys_dir = f"{table_dir.rstrip('/')}/_keys-{batch}"
-    missing.write.mode("errorifexists").parquet(keys_dir)
-    missing = spark.read.parquet(keys_dir)
-    if missing.limit(1).count() == 0:
-        fs, keys_path = _fs(spark, keys_dir)
-        fs.delete(keys_path, True)
-        return stored
-    new_rows = weather_for_keys(daily, missing).select(*SUMMARY_COLUMNS)
-    staging = f"{table_dir.rstrip('/')}/_staging-{batch}"
-    new_rows.write.mode("errorifexists").parquet(staging)
-    written = spark.read.parquet(staging)
-    fs, src = _fs(spark, staging)
-    if written.limit(1).count() > 0:
-        _, dst = _fs(spark, f"{table_dir.rstrip('/')}/batch={batch}")
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not commit weather summary batch {batch}")
-    else:
-        fs.delete(src, True)
-    # The key list was made by this run; it is not part of the table.
-    _, keys_path = _fs(spark, keys_dir)
-    fs.delete(keys_path, True)
+    missing = materialize(missing, "missing_weather_keys")
+    new_rows = materialize(weather_for_keys(daily, missing).select(*SUMMARY_COLUMNS), "new_weather_summary")
+    if not new_rows.isEmpty():
+        commit_batch(new_rows, table_dir, uuid.uuid4().hex)
     return read_stored_summary(spark, table_dir)

@@ -257,13 +257,17 @@ FX_CODES = ("USD", "EUR", "CNY")
 
 
 def calendar_means(rates: DataFrame, months: list | None = None, codes: tuple[str, ...] = FX_CODES) -> DataFrame:
-    """Per month and code, the mean over calendar days of that day's rate (6 places); days without one skipped."""
+    """Per month and code, the mean over calendar days of that day's rate (6 places); days without one skipped.
+
+    By default every month with a rate of any currency has a row; a code without rates in it is null.
+    """
     per_day = rates.where(F.col("code").isin(*codes)).groupBy("day", "code").agg(F.max("rate").alias("rate"))
     per_month = per_day.groupBy(F.trunc("day", "month").alias("month")).pivot("code", list(codes)).agg(F.round(F.avg("rate"), 6))
     per_month = per_month.select("month", *[F.col(c).alias(f"{c}_avg_month_cbr") for c in codes])
     if months is None:
-        return per_month
-    wanted = rates.sparkSession.createDataFrame([(m,) for m in months], "month date")
+        wanted = rates.where("day is not null").select(F.trunc("day", "month").alias("month")).distinct()
+    else:
+        wanted = rates.sparkSession.createDataFrame([(m,) for m in months], "month date")
     return wanted.join(per_month, "month", "left")
 
 

@@ -106,4 +106,4 @@ def materialize(df, name: str, out_dir: str | None = None):
     spark = df.sparkSession
     path = output_path(spark, name, out_dir)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -177,18 +177,25 @@ def test_collect_search_news(spark, data_root, folder_name):
             day = c["fetched_at"].date()
         if day < start:
             continue
-        rows.append(((c["fetched_at"], c["path"], c["card_no"]), c["url"], (day - start).days // 7))
+        bucket = (day - start).days // 7
+        approximate = c["published_at"] is None or c["is_approximate"]
+        if approximate:
+            shown = day if c["published_at"] is not None else start + dt.timedelta(days=7 * bucket)
+            shown = shown.strftime("%d.%m.%Y ~")
+        else:
+            shown = (c["published_at"] + dt.timedelta(hours=3)).strftime("%d.%m.%Y %H:%M")
+        rows.append(((c["fetched_at"], c["path"], c["card_no"]), c["url"], bucket, (bucket, shown, approximate)))
     rows.sort(key=lambda r: r[0])
     seen, per_bucket, kept = set(), {}, {}
-    for order, url, bucket in rows:
+    for _, url, bucket, result in rows:
         if url in seen:
             continue
         seen.add(url)
         if per_bucket.get(bucket, 0) < 20:
             per_bucket[bucket] = per_bucket.get(bucket, 0) + 1
-            kept[url] = bucket
-    got = {r["url"]: r["bucket"] for r in news.collect_search_news(spark, folder).collect()}
-    assert got == kept
+            kept[url] = result
+    found = news.collect_search_news(spark, folder).collect()
+    assert {r["url"]: (r["bucket"], r["date"], r["is_approximate"]) for r in found} == kept
 
 
 def test_score_sentiment_contract(spark, sf001):

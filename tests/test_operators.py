@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +170,38 @@ def test_incomplete_and_one_hot(spark):
     assert [(r["level"], r["column_name"], r["position"], r["rows"]) for r in levels] == [("a", "state_a", 0, 1), ("b", "state_b", 1, 1)]
 
 
+@pytest.mark.parametrize("buckets", [2, 4096])
+def test_exact_medians(spark, buckets):
+    rng = np.random.default_rng(1)
+    table = {
+        "odd": [3.0, -1.0, 2.0, None, None, None, None, None],
+        "even": [1.0, 2.0, 2.5, 1e300, None, None, None, None],
+        "copies": [5.0, 5.0, 5.0, 7.0, 7.0, 7.0, None, None],
+        "far": [-1.7e308, 1.7e308, 1.0, 2.0, 3.0, -4.0, 0.1, 0.2],
+        "none": [None] * 8,
+        "many": rng.normal(size=8).tolist(),
+    }
+    rows = [tuple(r) for r in zip(*table.values(), strict=True)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in table)).repartition(3)
+    expected = {c: None if c == "none" else float(np.median([x for x in v if x is not None])) for c, v in table.items()}
+    assert columns.exact_medians(df, list(table), buckets) == pytest.approx(expected)
+
+
+def test_blank_price_cells_are_missing(spark):
+    cells = [("01(2024)", 7, "12", "A", "", " \u00a0", None, "101,5")]
+    schema = "sheet string, row_no int, c0 string, c1 string, c2 string, c3 string, c4 string, c5 string"
+    found = enrich.price_sheet_table(spark.createDataFrame(cells, schema)).first()
+    assert (found.cpi, found.food, found.non_food, found.services) == (None, None, None, 101.5)
+
+
+def test_months_without_the_chosen_currencies_have_a_row(spark):
+    from driverlens.plans.macro import calendar_means
+
+    rates = [(dt.date(2024, 1, 9), "USD", 90.0), (dt.date(2024, 1, 10), "USD", 92.0), (dt.date(2024, 2, 1), "JPY", 0.6)]
+    found = calendar_means(spark.createDataFrame(rates, "day date, code string, rate double")).orderBy("month").collect()
+    assert [tuple(r) for r in found] == [(dt.date(2024, 1, 1), 91.0, None, None), (dt.date(2024, 2, 1), None, None, None)]
+
+
 def test_median_impute(spark):
     df = one_col(spark, [1.0, 2.0, None, 4.0, 10.0], "double")
     assert [r[0] for r in columns.impute_median(df, ["v"]).collect()] == [1.0, 2.0, 3.0, 4.0, 10.0]
