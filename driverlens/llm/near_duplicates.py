@@ -13,7 +13,9 @@ all pairs of a popular key:
 * documents with equal sets are compared once, through one representative;
 * the members of a key gather under its smallest document, which merges the
   many keys of one group of copies into few clusters;
-* large clusters are split into blocks, and a task compares two blocks;
+* large clusters are split into blocks that each hold that smallest document;
+  members joined to it there need no comparison with other blocks, and only the
+  rest is compared with all blocks;
 * a task returns only links that join documents not yet joined in it.
 """
 
@@ -85,11 +87,11 @@ def _sketches(docs: DataFrame, size: int, chunks: int, width: int, errors: int)
     return docs.mapInPandas(sketch, "doc_id long, n_shingles long, set_hash binary, keys array<long>")
 
 
-def _compare(ids: list[int], blocks: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links between documents of a cell, leaving out those implied by earlier ones.
+def _compare(ids: list[int], sides: list[int], sets: list[np.ndarray], percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between documents, leaving out those implied by earlier ones, and the group that they put each document in.
 
-    A cell holds one block, or two of which only cross pairs are compared.
-    Intersection sizes are counted through posting lists of shared shingles.
+    Documents on two sides are compared across only.  Intersection sizes are
+    counted through posting lists of shared shingles.
     """
     count = len(ids)
     sizes = np.array([len(s) for s in sets])
@@ -99,11 +101,12 @@ def _compare(ids: list[int], blocks: list[int], sets: list[np.ndarray], percent:
     ends = np.cumsum(frequency)
     starts = ends - frequency
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    side = np.array(blocks)
+    side = np.array(sides)
     crossing = side.min() != side.max()
-    group = np.arange(count)
+    group, links = np.arange(count), []
     for i in range(count):
-        if crossing and side[i] != side[0]:
+        # those in the first document's group need no link to each other, and all others are compared with them
+        if side[i] != side[0] if crossing else i and group[i] == group[0]:
             continue
         mine = shingle[bounds[i] : bounds[i + 1]]
         mine = mine[frequency[mine] > 1]
@@ -116,24 +119,57 @@ def _compare(ids: list[int], blocks: list[int], sets: list[np.ndarray], percent:
         for j in np.flatnonzero(linked):
             if group[j] != group[i]:
                 group[group == group[j]] = group[i]
-                yield ids[i], ids[j]
+                links.append((ids[i], ids[j]))
+    return links, group
 
 
 def _links(cells: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(hub, a, b, n_shingles)`` from ``cells(hub, rest, block, side, doc_id, text)``: links between documents of a cell.
+
+    Documents of a cell without ``rest`` that are not joined to its smallest one are returned with a null ``b``.
+    """
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(*(batch[c] for c in ("hub", "low", "high", "doc_id", "block", "text")), strict=True)
+        columns = ("hub", "rest", "block", "doc_id", "side", "text")
+        rows = (row for batch in batches for row in zip(*(batch[c] for c in columns), strict=True))
+        for (hub, rest, _), members in groupby(rows, key=itemgetter(0, 1, 2)):
+            ids, sides, sets = zip(*((r[3], r[4], shingle_set(r[5], size)) for r in members), strict=True)
+            if len(ids) > 1:
+                links, group = _compare(ids, sides, sets, percent)
+                found = [(hub, a, b, None) for a, b in links]
+                if rest < 0:
+                    found += [(hub, ids[i], None, len(sets[i])) for i in np.flatnonzero(group != group[0])]
+                yield pd.DataFrame(found, columns=["hub", "a", "b", "n_shingles"]).astype("Int64")
+
+    cell = ["hub", "rest", "block"]
+    dealt = cells.repartition(*cell).sortWithinPartitions(*cell, "doc_id")
+    return dealt.mapInPandas(compare, "hub long, a long, b long, n_shingles long")
+
+
+def _cluster_links(members: DataFrame, texts: DataFrame, size: int, percent: int, documents: int, shingles: int) -> DataFrame:
+    """Links that join all similar documents of each cluster of ``members(hub, doc_id, n_shingles)``."""
+    parts = F.ceil(F.greatest(F.count("*") / documents, F.sum("n_shingles") / shingles)).cast("int")
+    large = materialize(members.groupBy("hub").agg(parts.alias("blocks")).where("blocks > 1"), "large_clusters")
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = members.join(large, "hub", "left").withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    everywhere = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("block"))
+    cells = placed.select("hub", F.lit(-1).alias("rest"), F.explode(everywhere).alias("block"), F.lit(0).alias("side"), "doc_id")
+    found = materialize(_links(cells.join(texts, "doc_id"), size, percent), "cluster_links")
+
+    apart = found.where("b is null").join(large, "hub").select("hub", F.col("a").alias("doc_id"), "n_shingles", "blocks")
+    apart = materialize(apart, "unjoined_members")
+    links = found.where("b is not null")
+    if not apart.isEmpty():
+        rests = materialize(apart.groupBy("hub").agg(parts.alias("rests")), "unjoined_parts")
+        rest = F.pmod(F.xxhash64("doc_id"), F.col("rests")).cast("int")
+        some = apart.join(rests, "hub").select(
+            "hub", rest.alias("rest"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("side"), "doc_id"
         )
-        for _, members in groupby(rows, key=itemgetter(0, 1, 2)):
-            ids, blocks, sets = zip(*((r[3], r[4], shingle_set(r[5], size)) for r in members), strict=True)
-            found = list(_compare(ids, blocks, sets, percent)) if len(ids) > 1 else []
-            if found:
-                yield pd.DataFrame(found, columns=["a", "b"])
-
-    cell = ["hub", "low", "high"]
-    return cells.repartition(*cell).sortWithinPartitions(*cell).mapInPandas(compare, "a long, b long")
+        every = placed.join(rests, "hub").select(
+            "hub", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("rest"), "block", F.lit(1).alias("side"), "doc_id"
+        )
+        links = links.unionByName(_links(some.unionByName(every).join(texts, "doc_id"), size, percent))
+    return links.select("a", "b")
 
 
 def near_duplicate_groups(
@@ -171,21 +207,8 @@ def near_duplicate_groups(
     hubs = index.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = materialize(index.join(hubs, "key").select("hub", "doc_id", "n_shingles").distinct(), "clusters")
 
-    blocks = members.groupBy("hub").agg(
-        F.ceil(F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / block_shingles))
-        .cast("int")
-        .alias("blocks")
-    )
-    cells = (
-        members.join(blocks, "hub")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "hub", "doc_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-        )
-    )
     compared = likely_members(texts, members, "doc_id")
-    links = _links(cells.join(compared, "doc_id"), shingle_words, percent)
+    links = _cluster_links(members, compared, shingle_words, percent, block_documents, block_shingles)
     components = connected_components(links)
 
     return (
