@@ -9,9 +9,9 @@ text, whatever its length was after normalisation.
 
 from __future__ import annotations
 
-import hashlib
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -54,7 +54,8 @@ def _passes_luhn(digits: str) -> bool:
 
 
 def _is_ip(found: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+    parts = [part.lstrip("0") or "0" for part in found.split(".")]  # zeros may be thousands
+    return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
 def _is_card(found: str) -> bool:
@@ -98,11 +99,13 @@ _DIGITS = {
 }
 _DIGIT = "(?:" + "|".join(_DIGITS) + ")"
 _SPELLED = re.compile(rf"\b(?:plus[\s-]+)?{_DIGIT}(?:[\s,-]+(?:{_DIGIT}|[0-9])\b){{3,}}", re.IGNORECASE)
+# White space before a bracket belongs to the disguise.  Matches begin at its first character only, so long runs cost little.
+_OPEN, _CLOSE = r"(?:(?<!\s)\s+)?[\[({<]\s*", r"\s*[\])}>]\s*"
+# A bare "at" is a word like any other unless a disguised dot follows.
 _HIDDEN_AT = re.compile(
-    r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+\s*(?:\.|[\[({<]\s*dot|\sdot\s))",
-    re.IGNORECASE,
+    rf"{_OPEN}(?:at|@){_CLOSE}|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s*[\[({{<]\s*(?:dot|\.)|\s+dot\s))", re.IGNORECASE
 )
-_HIDDEN_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.IGNORECASE)
+_HIDDEN_DOT = re.compile(rf"{_OPEN}(?:dot|\.){_CLOSE}|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9])", re.IGNORECASE)
 
 
 def _spelled_digits(found: re.Match) -> str:
@@ -157,8 +160,14 @@ def find_identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
     Spans are ordered by start, then by kind as in ``KINDS``.
     """
     plain = find_plain(text or "")
-    within = lambda s, p: s[0] == p[0] and p[1] <= s[1] and s[2] <= p[2]
-    more = [s for s in find_disguised(text or "") if not any(within(s, p) for p in plain)]
+    ends = {kind: ([s[1] for s in plain if s[0] == kind], [s[2] for s in plain if s[0] == kind]) for kind in KINDS}
+
+    def within_plain(span: Span) -> bool:
+        starts, stops = ends[span[0]]  # without overlap, so only the last one that begins before can hold the span
+        before = bisect_right(starts, span[1])
+        return before > 0 and span[2] <= stops[before - 1]
+
+    more = [s for s in find_disguised(text or "") if not within_plain(s)]
     return plain, sorted({*plain, *more}, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
@@ -167,7 +176,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Both are arrays of ``(kind, start, end)`` in code points, ``end``
     exclusive: identifiers written plainly, and all of them.  Null and empty
-    texts have none.  Repeated rows give repeated results; other columns are
+    texts have none; the time for a long text grows with its length only.  Repeated rows give repeated results; other columns are
     not read.
     """
     ship_package(docs.sparkSession)

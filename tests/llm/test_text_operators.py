@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -163,6 +164,22 @@ def test_clean_texts_have_no_identifiers():
         assert personal_data.find_identifiers(text) == ([], [])
 
 
+def test_a_bare_at_needs_a_disguised_dot():
+    assert personal_data.find_identifiers("Look at github.com, or jane at example.com") == ([], [])
+    assert len(personal_data.find_identifiers("jane at mail (dot) example.com")[1]) == 1
+
+
+def test_very_long_texts_take_seconds():
+    start = time.monotonic()
+    zeros = "0" * 50_000 + "1.1.1.1"
+    assert personal_data.find_identifiers(zeros) == ([("ip", 0, len(zeros))],) * 2
+    for filler in (" ", "( ", "one ", "1.", "a@", "[at] "):
+        personal_data.find_identifiers("x" + filler * 200_000 + "at y")
+    plain, spans = personal_data.find_identifiers("mail jаne@example.com or a@b.org " * 50_000)
+    assert len(plain) == 100_000 and len(spans) == 150_000
+    assert time.monotonic() - start < 60
+
+
 def test_personal_data_rows(spark):
     rows = [(i, t, "x") for i, (t, _) in enumerate(PLAIN)] + [(None, PLAIN[1][0], "x")] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
