@@ -63,9 +63,9 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``: the id or, for documents without one, a hash of their text."""
-    return docs.withColumn("_key", F.coalesce("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text"))))
+def _key() -> Column:
+    """The id of a document or, without one, a hash of its text."""
+    return F.coalesce("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, half: int) -> DataFrame:
@@ -86,7 +86,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, half: int) -> DataFrame:
     parts = materialize(parts, "window_shingles")
     known = materialize(parts.select("shingle", "size").distinct(), "benchmark_shingles")
 
-    words = _with_keys(docs).where("_key is not null").select(F.col("_key").alias("doc_id"), _words(F.col("text")).alias("words"))
+    words = docs.where(_key().isNotNull()).select(_key().alias("doc_id"), _words(F.col("text")).alias("words"))
     found = spark.createDataFrame([], "doc_id long, n_words int, position int, shingle string")
     # At most `half` sizes: one, unless the benchmark has items shorter than a shingle.
     for size in sorted(row["size"] for row in known.select("size").distinct().collect()):
@@ -151,7 +151,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     documents are reported once per row; rows that share an id share their
     hits, as do rows without one that share their text.  Other columns are not read.
     """
-    counted = _with_keys(docs).select("doc_id", "_key", _count_words(F.col("text")).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", _key().alias("_key"), _count_words(F.col("text")).cast("long").alias("n_words"))
     return counted.join(_hits(docs, items, window).withColumnRenamed("doc_id", "_key"), "_key", "left").select(
         "doc_id",
         "n_words",
@@ -166,7 +166,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     """``docs`` without the documents that hold a window of benchmark text; all columns pass."""
     windows = materialize(_windows(items, window), "benchmark_windows")
     hit = _occurrences(docs, windows, (window + 1) // 2).select(F.col("doc_id").alias("_key")).distinct()
-    return without_ids(_with_keys(docs), materialize(hit, "contaminated"), "_key").drop("_key")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), _key().alias("_key"))
+    return without_ids(rows, materialize(hit, "contaminated"), "_key").select("row.*")
 
 
 def benchmark_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,32 +70,35 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     return materialize(rates.withColumn("_steps", steps("rate")).select("source", "rate", "_steps.*"), "source_rates")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = SEED) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame | None = None, seed: int = SEED, copy: str | None = "copy"
+) -> DataFrame:
     """Rows of ``docs(doc_id, text, source, ...)``, repeated to the target weights and shuffled.
 
     ``weights(source, weight)`` default to :func:`target_weights`.  The mix is
-    about as large as ``docs``.  All columns pass, and ``copy`` numbers the
-    repetitions of a row from 0 (an input column of that name is replaced).
-    Repeated rows are repeated alike.  Rows without an id share one draw;
-    a null source is a source like any other.
+    about as large as ``docs``.  All columns pass.  Column ``copy`` numbers the
+    repetitions of a row from 0 and replaces an input column of that name; with
+    None there is no such column.  Repeated rows are repeated alike.  Rows
+    without an id share one draw; a null source is a source like any other.
     """
     sizes = source_sizes(docs)
     rates = repetition_rates(sizes, target_weights(sizes) if weights is None else weights)
-    rates = rates.select(F.col("source").alias("_source"), F.col("first").alias("_first"), F.col("steps").alias("_steps"))
+    rates = rates.select(F.col("source").alias("rated"), "first", "steps")
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit("\0null"))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + 0.5) / float(2**53)
-    times = F.col("_first") + F.size(F.filter("_steps", lambda chance: chance < F.col("_draw")))
-    columns = [c for c in docs.columns if c != "copy"]
+    # whole rows travel in one column, so that no name of theirs can clash
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "source", key.alias("key"), draw.alias("draw"))
+    times = F.col("first") + F.size(F.filter("steps", lambda chance: chance < F.col("draw")))
     copies = (
-        docs.withColumn("_draw", draw)
-        .join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_times", times)
-        .where("_times > 0")
-        .select(*columns, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("copy"))
+        rows.join(rates, F.col("source").eqNullSafe(F.col("rated")))
+        .select("row", "key", times.alias("times"))
+        .where("times > 0")
+        .select("row", "key", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("number"))
+        .select("row", "number", F.xxhash64(F.lit(seed + 1), "key", "number").alias("place"))
     )
-    order = F.xxhash64(F.lit(seed + 1), key, "copy")
-    shuffled = copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-    return shuffled.drop("_order")
+    shuffled = copies.repartition("place").sortWithinPartitions("place")
+    columns = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != (copy or "").lower()]
+    return shuffled.select(*columns, *([F.col("number").alias(copy)] if copy else []))
 
 
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from driverlens.llm import sharding, source_mix, web_archives
+from driverlens.session import materialize
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -138,3 +139,17 @@ def test_stages_take_empty_and_odd_tables(spark, sf001, odd):
         result = stage(spark, extra, sf001)
         assert result.columns[: len(extra.columns)] == extra.columns
         assert result.count() > 0
+
+
+def test_extra_columns_pass_through_every_stage(spark, data_root):
+    """Columns named like those that the stages use inside keep their values."""
+    folder = f"{data_root}/sf0.001"
+    names = ["_source", "_key", "_draw", "Copy", "row", "key", "number", "kept", "count", "block", "hub"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names])
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder), "stage")
+    assert docs.columns == [*columns, "shard"]
+    rows = docs.collect()
+    assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
