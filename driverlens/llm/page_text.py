@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -53,7 +54,7 @@ _FURNITURE_NAMES = re.compile(
 # An opening tag ends these when they are open and nothing but inline elements lies between.
 _ENDED_BY = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
-    "th": ("td", "th"), "option": ("option",),
+    "th": ("td", "th"), "option": ("option",), "a": ("a",),
 }  # fmt: off
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
@@ -92,11 +93,17 @@ def parse_page(source: str | None) -> Node:
     source = source or ""
     root = Node("", 0, False)
     open_nodes, done = [root], 0
+    count = Counter()  # of open elements by tag, so that none is looked for in vain
+    forms: list[Node] = []
+
+    def end_from(at: int) -> None:
+        count.subtract(node.tag for node in open_nodes[at:])
+        del open_nodes[at:]
 
     def close(tags: tuple[str, ...], through: frozenset[str]) -> None:
-        for at in range(len(open_nodes) - 1, 0, -1):
+        for at in range(len(open_nodes) - 1, 0, -1) if any(count[tag] for tag in tags) else ():
             if open_nodes[at].tag in tags:
-                del open_nodes[at:]
+                end_from(at)
                 return
             if open_nodes[at].tag not in through:
                 return
@@ -109,28 +116,45 @@ def parse_page(source: str | None) -> Node:
             continue
         tag = m[3].lower()
         if m[2]:
-            if any(node.tag == tag for node in open_nodes):
-                while open_nodes.pop().tag != tag:
-                    pass
+            if count[tag]:
+                end_from(next(at for at in range(len(open_nodes) - 1, 0, -1) if open_nodes[at].tag == tag))
             continue
         if tag in _ENDED_BY:
             close(_ENDED_BY[tag], _INLINE | {"p"} | set(_ENDED_BY[tag]))
         if tag in _ENDS_PARAGRAPH:
             close(("p",), _INLINE)
         name, furniture = _describe(tag, m[4])
+        if tag == "header" and (count["article"] or count["main"]):
+            furniture = False  # it holds the article's headline
         parent = open_nodes[-1]
         # inline and empty elements belong to their block
         own = tag not in _INLINE and tag not in _VOID
         path = _digest(f"{parent.path}/{name}") if own else parent.path
         node = Node(tag, path, furniture)
         parent.parts.append(node)
+        if tag == "form":
+            forms.append(node)
         if tag not in _VOID and not m[4].endswith("/"):
             open_nodes.append(node)
+            count[tag] += 1
     if done < len(source):
         open_nodes[-1].parts.append(html.unescape(source[done:]))
+    _free_page_wrappers(forms)
     return root
 
 
+def _free_page_wrappers(forms: list[Node]) -> None:
+    """A form around the headline or the article wraps the page, as on many older sites, and is no furniture."""
+    for form in forms:
+        waiting = [form]
+        while waiting:
+            inner = [part for part in waiting.pop().parts if isinstance(part, Node)]
+            if any(node.tag in ("h1", "article", "main") for node in inner):
+                form.furniture = False
+                break
+            waiting += inner
+
+
 def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
@@ -260,7 +284,7 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html, ...)``.
 
-    Null and empty pages give an empty text.  Pages without a url form one
+    Null and empty pages give an empty text, and whole pages are read at any length.  Pages without a url form one
     site.  Repeated rows give repeated results; other columns are not read.
     """
     ship_package(pages.sparkSession)

@@ -245,6 +245,21 @@ def test_furniture_is_told_by_whole_names(element, kept):
     assert page_text.page_text(root, frozenset()) == ("Tea and milk" if kept else "Tea")
 
 
+def test_page_wrappers_and_headlines_stay():
+    page = (
+        "<form><div><nav>Home</nav><article><header><h1>Tea</h1></header><p>and milk</p></article>"
+        "<form><input>Search</form><header>Shop</header></div></form>"
+    )
+    assert page_text.page_text(page_text.parse_page(page), frozenset()) == "Tea and milk"
+
+
+def test_elements_that_never_close_take_linear_time():
+    start = time.monotonic()
+    for tag in ("a", "b", "div", "p"):
+        page_text.parse_page(f"<{tag}>x</i></p>" * 50_000)
+    assert time.monotonic() - start < 20
+
+
 def test_deeply_nested_frames_are_cut(spark):
     rng = random.Random(8)
     texts = [sentence(rng, "aa", 20) for _ in range(40)]
