@@ -5,10 +5,10 @@ that maps a list of texts to a list of ``{label: probability}`` dicts.  It is
 built once per task inside an iterator Pandas UDF, texts are cut to a token
 budget and sent in fixed-size batches, and the labels are lower-cased.
 
-``LexiconClassifier`` is a small deterministic scorer used when no model is
-supplied: it counts words of a positive and a negative list and turns the
-counts into three probabilities.  It is a stand-in that keeps the job
-runnable and testable, not a trained model.
+``LexiconClassifier`` is used when no model is supplied.  It adds up the
+polarity of a text's words, which ``learn_polarity`` takes from the articles
+themselves: a word is positive if it stands in articles with positive seed words
+more often than in articles with negative ones.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -33,31 +34,64 @@ BATCH_SIZE = 32
 _WORD = re.compile(r"\w+", re.UNICODE)
 
 
-class LexiconClassifier:
-    """Negative / neutral / positive probabilities from word counts of two word lists."""
+# Words whose tone is known beforehand.
+POSITIVE_SEEDS = (
+    "рост", "вырос", "рекордный", "сильный", "лучший", "стабильный", "прибыль", "повысил",
+    "запустил", "расширил", "новый", "быстрый", "качество", "соглашение", "инвестиции", "получил",
+)  # fmt: off
+NEGATIVE_SEEDS = (
+    "сбой", "штраф", "жалобы", "слабый", "снижение", "снизил", "суд", "старый", "проверка",
+    "закрыл", "обращение", "падение", "убыток",
+)  # fmt: off
+SEEDS = dict.fromkeys(POSITIVE_SEEDS, 2.0) | dict.fromkeys(NEGATIVE_SEEDS, -2.0)
+PRIOR_ARTICLES = 20
+LEAST_POLARITY = 0.4
+MOST_WORDS = 50_000
+
+
+def learn_polarity(texts: DataFrame, text_col: str = "text") -> dict[str, float]:
+    """Polarity of words, from how often they occur in articles with positive and with negative seed words.
+
+    It is the logarithm of how much the odds of a positive article rise when
+    the word is there.  Rare words are drawn to 0 as if they had also been in
+    ``PRIOR_ARTICLES`` average articles, and words near 0 are left out.  Seeds
+    keep their own polarity.  Repeated texts count once; of more than
+    ``MOST_WORDS`` words the most frequent stay, which bounds the model.
+    """
+    words = F.array_distinct(F.split(F.lower(text_col), r"(?U)[^\p{L}\p{N}_]+"))
+    holds = lambda seeds: F.arrays_overlap("words", F.array(*map(F.lit, seeds)))
+    articles = texts.select(text_col).distinct().select(words.alias("words"))
+    articles = articles.select("words", holds(POSITIVE_SEEDS).alias("good"), holds(NEGATIVE_SEEDS).alias("bad")).where("good <> bad")
+    counted = articles.select(F.explode("words").alias("word"), "good").groupBy("word")
+    counted = counted.agg(F.count("*").alias("articles"), F.count_if("good").alias("good"))
+    total = articles.agg(F.count("*").alias("articles"), F.count_if("good").alias("good")).first()
+    if not 0 < total["good"] < total["articles"]:
+        return dict(SEEDS)
+    usual = total["good"] / total["articles"]
+    good, bad = F.col("good") + PRIOR_ARTICLES * usual, F.col("articles") - F.col("good") + PRIOR_ARTICLES * (1 - usual)
+    polarity = F.ln(good / bad) - math.log(usual / (1 - usual))
+    found = counted.select("word", "articles", polarity.alias("polarity")).where(F.abs("polarity") >= LEAST_POLARITY)
+    found = found.where("word <> ''").orderBy(F.desc("articles"), "word").limit(MOST_WORDS)
+    return {row["word"]: row["polarity"] for row in found.collect()} | SEEDS
 
-    POSITIVE = ("рост", "вырос", "рекордный", "сильный", "лучший", "стабильный", "прибыль", "повысил",
-                "запустил", "расширил", "новый", "быстрый", "качество", "соглашение", "инвестиции", "получил")
-    NEGATIVE = ("сбой", "штраф", "жалобы", "слабый", "снижение", "снизил", "суд", "старый", "проверка",
-                "закрыл", "обращение", "падение", "убыток")
 
-    def __init__(self, max_tokens: int = MAX_TOKENS):
-        self.max_tokens = max_tokens
-        self.pos = set(self.POSITIVE)
-        self.neg = set(self.NEGATIVE)
+class LexiconClassifier:
+    """Negative / neutral / positive probabilities from the polarity of a text's words."""
 
-    def tokens(self, text: str) -> list[str]:
-        return [t.lower() for t in _WORD.findall(text or "")][: self.max_tokens]
+    def __init__(self, polarity: dict[str, float] | None = None, max_tokens: int = MAX_TOKENS):
+        self.polarity = SEEDS if polarity is None else polarity
+        self.max_tokens = max_tokens
 
     def __call__(self, texts: list[str]) -> list[dict[str, float]]:
         out = []
         for text in texts:
-            toks = self.tokens(text)
-            p = sum(t in self.pos for t in toks)
-            n = sum(t in self.neg for t in toks)
-            z = [math.exp(0.5 * n), math.exp(0.3 * (1 + len(toks) / 50.0)), math.exp(0.5 * p)]
-            s = sum(z)
-            out.append({"NEGATIVE": z[0] / s, "NEUTRAL": z[1] / s, "POSITIVE": z[2] / s})
+            words = _WORD.findall((text or "").lower())[: self.max_tokens]
+            found = [self.polarity[w] for w in words if w in self.polarity]
+            negative, positive = -sum(p for p in found if p < 0), sum(p for p in found if p > 0)
+            # long texts need more words of one tone to be called anything but neutral
+            scale = 1 / (1 + len(words) / 50)
+            z = [math.exp(min(negative * scale, 50)), math.exp(0.5), math.exp(min(positive * scale, 50))]
+            out.append({label: x / sum(z) for label, x in zip(("NEGATIVE", "NEUTRAL", "POSITIVE"), z, strict=True)})
         return out
 
 
@@ -67,14 +101,10 @@ def cut_text(text: str | None, max_tokens: int = MAX_TOKENS) -> str:
     return (text or "") if len(ends) <= max_tokens else text[: ends[max_tokens - 1]]
 
 
-def lexicon_classifier() -> Classifier:
-    return LexiconClassifier()
-
-
 SCORES_TYPE = T.MapType(T.StringType(), T.DoubleType())
 
 
-def score_texts(text: Column, classifier_factory: Callable[[], Classifier] = lexicon_classifier, batch_size: int = BATCH_SIZE) -> Column:
+def score_texts(text: Column, classifier_factory: Callable[[], Classifier] = LexiconClassifier, batch_size: int = BATCH_SIZE) -> Column:
     """A map of lower-cased label -> probability per text, scored in batches by a classifier built once per task."""
 
     @F.pandas_udf(SCORES_TYPE)
@@ -94,10 +124,14 @@ def score_texts(text: Column, classifier_factory: Callable[[], Classifier] = lex
 def score_sentiment(
     texts: DataFrame,
     text_col: str = "text",
-    classifier_factory: Callable[[], Classifier] = lexicon_classifier,
+    classifier_factory: Callable[[], Classifier] | None = None,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Add ``scores`` and ``positivity`` = round(p_positive - p_negative, 4) to a table of texts."""
+    """Add ``scores`` and ``positivity`` = round(p_positive - p_negative, 4) to a table of texts.
+
+    Without a classifier, word polarity is learnt from the texts themselves.
+    """
     ship_package(texts.sparkSession)
+    classifier_factory = classifier_factory or partial(LexiconClassifier, learn_polarity(texts, text_col))
     scored = texts.withColumn("scores", score_texts(F.col(text_col), classifier_factory, batch_size))
     return scored.withColumn("positivity", polarity("scores"))

@@ -202,7 +202,9 @@ def test_score_sentiment_contract(spark, sf001):
     from driverlens.operators.sentiment import LexiconClassifier, score_sentiment
 
     texts = news.article_texts(spark, sf001).select("url", "text")
-    a = {r["url"] + str(i): r for i, r in enumerate(score_sentiment(texts).orderBy("url", "text").collect())}
+    learnt = score_sentiment(texts).where("positivity <> 0").count()
+    assert learnt > 0
+    a = {r["url"] + str(i): r for i, r in enumerate(score_sentiment(texts, classifier_factory=LexiconClassifier).orderBy("url", "text").collect())}
     one_by_one = score_sentiment(texts, classifier_factory=LexiconClassifier, batch_size=1)
     b = {r["url"] + str(i): r for i, r in enumerate(one_by_one.orderBy("url", "text").collect())}
     assert a.keys() == b.keys()

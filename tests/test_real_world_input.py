@@ -59,6 +59,20 @@ def test_every_classifier_gets_256_words():
     assert sentiment.cut_text("a b") == "a b" and sentiment.cut_text(None) == ""
 
 
+def test_polarity_is_learnt_beyond_the_seeds(spark):
+    # made-up articles: one word keeps company with positive seeds, another with negative ones, a third with both
+    good = [f"рост и прибыль {i} процветание сегодня" for i in range(60)]
+    bad = [f"штраф и убыток {i} неприятность сегодня" for i in range(40)]
+    texts = spark.createDataFrame([(t,) for t in [*good, *bad, *bad, None, ""]], "text string")
+    polarity = sentiment.learn_polarity(texts)
+    assert polarity["процветание"] > 0.4 and polarity["неприятность"] < -0.4 and "сегодня" not in polarity
+    new = spark.createDataFrame([("Процветание!",), ("неприятность",), ("сегодня",)], "text string")
+    classifier = lambda: sentiment.LexiconClassifier(polarity)
+    found = [r["positivity"] for r in sentiment.score_sentiment(new, classifier_factory=classifier).collect()]
+    assert found[0] > 0 > found[1] and found[2] == 0
+    assert sentiment.learn_polarity(new) == sentiment.SEEDS
+
+
 def test_constant_column_has_no_correlation(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5), (1.0, 3.0, 7), (1.0, None, 8)], "a double, b double, y int")
     found = {r.feature: r.pearson for r in stats.pearson_with_target(df, ["a", "b"], "y").collect()}
