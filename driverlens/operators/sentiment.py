@@ -121,6 +121,11 @@ def score_texts(text: Column, classifier_factory: Callable[[], Classifier] = Lex
     return _score(text)
 
 
+def learnt_classifier(texts: DataFrame, text_col: str = "text") -> Callable[[], Classifier]:
+    """Makes classifiers by word polarity as learnt from ``texts``."""
+    return partial(LexiconClassifier, learn_polarity(texts, text_col))
+
+
 def score_sentiment(
     texts: DataFrame,
     text_col: str = "text",
@@ -132,6 +137,6 @@ def score_sentiment(
     Without a classifier, word polarity is learnt from the texts themselves.
     """
     ship_package(texts.sparkSession)
-    classifier_factory = classifier_factory or partial(LexiconClassifier, learn_polarity(texts, text_col))
+    classifier_factory = classifier_factory or learnt_classifier(texts, text_col)
     scored = texts.withColumn("scores", score_texts(F.col(text_col), classifier_factory, batch_size))
     return scored.withColumn("positivity", polarity("scores"))

@@ -112,6 +112,26 @@ def expand_to_daily(answers: DataFrame, daily: DataFrame) -> DataFrame:
     return keyed.join(stored_dimension(d), ["state", "_month"], "inner").select(*answers.columns, *day_cols)
 
 
+DAILY_MEASURES = ["weathercode", *WEATHER_MEASURES]
+COMPLETED_SCHEMA = "state string, date date, weathercode int, " + ", ".join(f"{m} double" for m in WEATHER_MEASURES) + ", filled int"
+
+
+def fill_from_fetched(daily: DataFrame, fetched: DataFrame) -> DataFrame:
+    """One row per state and day of either table; ``filled`` counts the measures taken from ``fetched``.
+
+    A stored value always wins.  A measure that ``daily`` lacks comes from the
+    latest payload that has it, by ``fetched_at`` and then ``path``; of several
+    values for a day the largest counts.  NaN is a missing value.
+    """
+    stored = daily.select("state", "date", F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(None).cast("string").alias("path"), *DAILY_MEASURES, F.lit(True).alias("_stored"))
+    both = stored.unionByName(fetched.select("state", "date", "fetched_at", "path", *DAILY_MEASURES, F.lit(False).alias("_stored")))
+    candidate = lambda m: F.struct("_stored", "fetched_at", "path", F.col(m).alias("value"))
+    has_value = lambda m: F.col(m).isNotNull() & ~F.isnan(m)
+    best = both.groupBy("state", "date").agg(*[F.max(F.when(has_value(m), candidate(m))).alias(m) for m in DAILY_MEASURES])
+    filled = sum(F.when(F.col(f"{m}._stored"), 0).when(F.col(m).isNotNull(), 1).otherwise(0) for m in DAILY_MEASURES)
+    return best.select("state", "date", *[F.col(f"{m}.value").alias(m) for m in DAILY_MEASURES], filled.cast("int").alias("filled"))
+
+
 def surveyed_keys(answers: DataFrame, regions: DataFrame) -> DataFrame:
     """Distinct (state, year, month) of the answers whose state is a known region (exact text)."""
     keys = answers.select("state", "year", "month").distinct()

@@ -110,16 +110,19 @@ WEATHER_SCHEMA = (
     + ">"
 )
 
-def weather_days_from_json(payloads: DataFrame) -> DataFrame:
-    """One row per payload and array position: the parallel daily arrays zipped (shorter arrays give nulls)."""
+def weather_days_from_json(payloads: DataFrame, *keep: str) -> DataFrame:
+    """One row per payload and array position: the parallel daily arrays zipped (shorter arrays give nulls).
+
+    ``keep`` names further columns of the payloads to carry along.
+    """
     d = payloads.where(F.col("kind") == "weather_json").select(
-        "path", _decode_json(F.col("body"), WEATHER_SCHEMA).alias("_p")
+        "path", *keep, _decode_json(F.col("body"), WEATHER_SCHEMA).alias("_p")
     ).where(F.col("_p.daily").isNotNull())
     names = ["time"] + list(WEATHER_ARRAYS)
     zipped = F.arrays_zip(*[F.coalesce(F.col(f"_p.daily.{n}"), F.array()).alias(n) for n in names])
-    rows = d.select("path", F.col("_p.latitude").alias("latitude"), F.col("_p.longitude").alias("longitude"), F.explode(zipped).alias("_z"))
+    rows = d.select("path", *keep, F.col("_p.latitude").alias("latitude"), F.col("_p.longitude").alias("longitude"), F.explode(zipped).alias("_z"))
     return rows.select(
-        "path", "latitude", "longitude",
+        "path", *keep, "latitude", "longitude",
         F.try_to_date(F.col("_z.time"), "yyyy-MM-dd").alias("date"),
         *[F.col(f"_z.{k}").alias(v) for k, v in WEATHER_ARRAYS.items()],
     )
