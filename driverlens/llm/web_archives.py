@@ -17,6 +17,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from copy import copy
 from itertools import groupby
 
 import pandas as pd
@@ -33,7 +34,9 @@ LEVELS = 4  # up to ranges of 2 ** 40 bytes, more than an archive holds
 _MEMBER = b"\x1f\x8b\x08"
 _MEMBER_BYTES = 1 << 23
 _READ_BYTES = 1 << 14
-_LENGTH = re.compile(rb"\r\nContent-Length: *([0-9]+)", re.IGNORECASE)
+_HEADER_BYTES = 1 << 16
+_LENGTH = re.compile(rb"\r\nContent-Length: *([0-9]{1,18})\r\n", re.IGNORECASE)
+_NEXT_RECORD = b"\r\n\r\nWARC/"
 
 
 def _record(date: str) -> Column:
@@ -106,55 +109,119 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
     write_packed(pack_pages(pages, archives, date), archives, path)
 
 
-def _unpack_member(packed: memoryview, start: int) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at ``start``, or None if it is damaged."""
-    reader, pieces, at = zlib.decompressobj(wbits=31), [], start
+class RecordHasher:
+    """Hashes the records of an archive as its content arrives, and holds none of them.
+
+    A record ends where its header says, if another one begins there, and else
+    where the next one begins behind two empty lines.  ``records`` holds
+    ``(offset, length, hash)`` of those that ended, empty lines included.
+    """
+
+    def __init__(self) -> None:
+        self.records: list[tuple[int, int, str]] = []
+        self._start = self._size = 0  # of the record at hand
+        self._hash = hashlib.sha256()
+        self._rest = b""  # arrived, but not hashed yet
+        self._left: int | None = None  # bytes of content to come; None before the header is read
+
+    def branch(self) -> RecordHasher:
+        """A hasher that goes on from here; only one of the two may be used further."""
+        other = copy(self)
+        other._hash = self._hash.copy()
+        return other
+
+    def feed(self, data: bytes) -> None:
+        data, at = self._rest + data, 0
+        while at < len(data):
+            if self._left is None:
+                header = data.find(b"\r\n\r\n", at)
+                if header < 0 and len(data) - at < _HEADER_BYTES:
+                    break
+                length = _LENGTH.search(data, at, header + 2) if header >= 0 else None
+                self._left = int(length[1]) if length else 0
+                end = header + 4 if length else at
+            elif self._left:
+                end = min(at + self._left, len(data))
+                self._left -= end - at
+            else:
+                found = data.find(_NEXT_RECORD, at)
+                end = found + 4 if found >= 0 else max(at, len(data) - len(_NEXT_RECORD) + 1)
+                self._take(data, at, end)
+                at = end
+                if found < 0:
+                    break
+                self._close()
+                continue
+            self._take(data, at, end)
+            at = end
+        self._rest = data[at:]
+
+    def finish(self) -> None:
+        """End the record at hand, if there is one."""
+        self._take(self._rest, 0, len(self._rest))
+        self._rest = b""
+        if self._size:
+            self._close()
+
+    def add(self, length: int, digest: str) -> None:
+        """Add a whole record that was hashed elsewhere."""
+        self.finish()
+        self.records.append((self._start, length, digest))
+        self._start += length
+
+    def _take(self, data: bytes, start: int, end: int) -> None:
+        self._hash.update(memoryview(data)[start:end])
+        self._size += end - start
+
+    def _close(self) -> None:
+        self.records.append((self._start, self._size, self._hash.hexdigest()))
+        self._start, self._size, self._hash, self._left = self._start + self._size, 0, hashlib.sha256(), None
+
+
+def _feed_member(packed: memoryview, at: int, hasher: RecordHasher) -> int | None:
+    """Feed the gzip member at ``at`` to the hasher; its end, or None if it is damaged."""
+    reader, begun = zlib.decompressobj(wbits=31), False
     try:
         while not reader.eof and at < len(packed):
-            pieces.append(reader.decompress(packed[at : at + _READ_BYTES]))
+            data = reader.decompress(packed[at : at + _READ_BYTES])
             at = min(at + _READ_BYTES, len(packed))
+            if data and not begun:
+                begun = True
+                if data.startswith(b"WARC/"):  # whatever the length of the record before says
+                    hasher.finish()
+            hasher.feed(data)
     except zlib.error:
         return None
-    return (b"".join(pieces), at - len(reader.unused_data)) if reader.eof else None
+    return at - len(reader.unused_data) if reader.eof else None
 
 
-def unpack_archive(packed: bytes) -> Iterator[tuple[bytes, bool]]:
-    """``(data, intact)``: the content of neighbouring intact members, and what lies between them as it stands."""
-    whole, intact, at = memoryview(packed), [], 0
+def hash_records(packed: bytes) -> list[tuple[int, int, str]]:
+    """``(offset, length, hash)`` of every record of a gzipped archive, by its offset in the unpacked archive.
+
+    What cannot be unpacked counts as one record, as it stands, up to the next
+    gzip member that can.  Memory does not grow with the unpacked content, nor
+    with the size of a record.
+    """
+    whole, hasher, at = memoryview(packed), RecordHasher(), 0
+    damaged, lost = 0, hashlib.sha256()
     while at < len(packed):
-        member = _unpack_member(whole, at)
-        if member:
-            intact.append(member[0])
-            at = member[1]
+        tried, count = hasher.branch(), len(hasher.records)
+        if damaged:
+            tried.add(damaged, lost.hexdigest())
+        end = _feed_member(whole, at, tried)
+        if end:
+            hasher, at = tried, end
+            damaged, lost = 0, hashlib.sha256()
             continue
-        if intact:
-            yield b"".join(intact), True
-        start, intact = at, []
-        while at < len(packed) and not member:
-            at = packed.find(_MEMBER, at + 1)
-            at = at if at >= 0 else len(packed)
-            member = _unpack_member(whole, at)
-        yield packed[start:at], False
-    if intact:
-        yield b"".join(intact), True
-
-
-def split_records(data: bytes) -> Iterator[tuple[int, int]]:
-    """Start and end of every record, the empty lines behind it included.
-
-    Where a header is damaged, the record goes on to the next one that begins
-    behind two empty lines.
-    """
-    start = 0
-    while start < len(data):
-        header = data.find(b"\r\n\r\n", start)
-        length = _LENGTH.search(data, start, header) if header >= 0 else None
-        end = header + 8 + int(length[1]) if length else -1
-        if end < 0 or data[end - 4 : end] != b"\r\n\r\n" or data[end : end + 5] not in (b"", b"WARC/"):
-            found = data.find(b"\r\n\r\nWARC/", start + 1)
-            end = found + 4 if found >= 0 else len(data)
-        yield start, end
-        start = end
+        del hasher.records[count:]
+        found = packed.find(_MEMBER, at + 1)
+        end = found if found >= 0 else len(packed)
+        lost.update(whole[at:end])
+        damaged, at = damaged + end - at, end
+    if damaged:
+        hasher.add(damaged, lost.hexdigest())
+    hasher.finish()
+    return hasher.records
 
 
 def tree_nodes(records: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int, str]]:
@@ -188,13 +255,7 @@ def hash_trees(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, packed in zip(batch["archive"], batch["content"], strict=True):
-                records, offset = [], 0
-                for data, intact in unpack_archive(packed):
-                    whole = memoryview(data)
-                    spans = split_records(data) if intact else [(0, len(data))]
-                    records += [(offset + a, b - a, hashlib.sha256(whole[a:b]).hexdigest()) for a, b in spans]
-                    offset += len(data)
-                tree = pd.DataFrame(tree_nodes(records), columns=["level", "node", "length", "hash"])
+                tree = pd.DataFrame(tree_nodes(hash_records(packed)), columns=["level", "node", "length", "hash"])
                 tree.insert(0, "archive", archive)
                 yield tree
 

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
+import random
+import tracemalloc
+import zlib
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -64,6 +69,49 @@ def test_mix_reaches_target_weights(spark):
     assert default.where("source = 'small'").count() > 2_500
 
 
+def record_spans(packed: bytes) -> list[tuple[int, int]]:
+    return [(offset, offset + length) for offset, length, _ in web_archives.hash_records(packed)]
+
+
+def test_records_are_hashed_alike_however_they_are_packed():
+    rng = random.Random(5)
+    record = lambda body, length=None: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(body) if length is None else length, body)
+    bodies = [b"", b"\r\n\r\nWARC/ in the text", b"x" * 70_000, b"\r\n\r\n", *(rng.randbytes(rng.randrange(90_000)) for _ in range(20))]
+    records = [record(b) for b in bodies]
+    # made-up damage: a header without a length, and lengths that are too small or have thousands of digits
+    records[6:6] = [b"WARC/1.1\r\nno length\r\n\r\ntext\r\n\r\n", record(b"long text", 3), b"WARC/1.1\r\nContent-Length: " + b"9" * 9000 + b"\r\n\r\nx\r\n\r\n"]
+    ends = list(accumulate(map(len, records)))
+    expected = [(end - len(r), len(r), hashlib.sha256(r).hexdigest()) for end, r in zip(ends, records, strict=True)]
+    assert web_archives.hash_records(gzip.compress(b"".join(records))) == expected
+    members = [web_archives.pack_record(r) for r in records]
+    assert web_archives.hash_records(b"".join(members)) == expected
+
+    # a length that is too large hides nothing where records are members of their own
+    large = [*records[:3], record(b"short", 10**9), *records[3:]]
+    assert len(web_archives.hash_records(b"".join(map(web_archives.pack_record, large)))) == len(large)
+
+    # neighbouring members that cannot be unpacked are one record, as they stand
+    broken = [m[:12] + b"\xff" * 9 + m[21:] for m in members[4:6]]
+    found = web_archives.hash_records(b"".join([*members[:4], *broken, *members[6:]]))
+    lost = b"".join(broken)
+    assert found[:4] == expected[:4] and found[4] == (ends[3], len(lost), hashlib.sha256(lost).hexdigest())
+    assert [r[1:] for r in found[5:]] == [r[1:] for r in expected[6:]]
+    assert web_archives.hash_records(b"") == []
+
+
+def test_memory_does_not_grow_with_the_unpacked_archive():
+    packer = zlib.compressobj(wbits=31)
+    size = 300_000_000
+    head = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % size
+    packed = packer.compress(head) + b"".join(packer.compress(bytes(1_000_000)) for _ in range(size // 1_000_000)) + packer.compress(b"\r\n\r\n") + packer.flush()
+    tracemalloc.start()
+    ((offset, length, _),) = web_archives.hash_records(packed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (offset, length) == (0, len(head) + size + 4)
+    assert peak < 100_000_000
+
+
 def test_archives_round_trip_and_damage_is_located(spark, tmp_path):
     html = lambda i: None if i == 3 else f"<p>page {i}</p>\r\n\r\nWARC/ é" * (i % 40 * 30)
     rows = [(i, None if i == 5 else f"http://e.example/{i} x", html(i), "x") for i in range(300)]
@@ -80,7 +128,7 @@ def test_archives_round_trip_and_damage_is_located(spark, tmp_path):
 
     # made-up damage: one byte changed in one archive, the last record lost in another, a third unreadable
     data = [gzip.decompress(f.read_bytes()) for f in files[:2]]
-    spans = [list(web_archives.split_records(d)) for d in data]
+    spans = [record_spans(f.read_bytes()) for f in files[:2]]
     start, end = spans[0][4]
     files[0].write_bytes(gzip.compress(data[0][: end - 9] + b"#" + data[0][end - 8 :]))
     lost = spans[1][-1]
@@ -106,7 +154,7 @@ def test_damage_leaves_the_other_records_of_an_archive_readable(spark, tmp_path)
     (file,) = Path(second).rglob("*.gz")
     packed = file.read_bytes()
     data = gzip.decompress(packed)
-    spans = list(web_archives.split_records(data))
+    spans = record_spans(packed)
     members = [web_archives.pack_record(data[a:b]) for a, b in spans]
     assert b"".join(members) == packed and len(members) == 60
 
