@@ -83,16 +83,24 @@ def pack_pages(pages: DataFrame, archives: int, date: str = "2025-01-01T00:00:00
 
 
 def write_packed(packed: DataFrame, archives: int, path: str) -> None:
-    """Write ``packed(page_id, archive, value)`` as one file per archive, ordered by id."""
-    spark = packed.sparkSession
-    ordered = packed.repartitionById(archives, F.col("archive")).sortWithinPartitions("archive", "page_id", "value")
+    """Write ``packed(page_id, archive, value)`` as one file per archive, ordered by id.
+
+    A column ``replicas`` of names writes several sets of archives at once:
+    each row goes to those it names, under ``replica=<name>``.
+    """
+    spark, folders = packed.sparkSession, ["archive"]
+    dealt = packed.repartitionById(archives, F.col("archive"))
+    if "replicas" in packed.columns:
+        folders = ["replica", "archive"]
+        dealt = dealt.withColumn("replica", F.explode("replicas"))  # after the shuffle, which moves shared rows once
+    ordered = dealt.sortWithinPartitions(*folders, "page_id", "value")
     # A member ends with the highest byte of its length, which is 0 up to 16 MB: the text writer puts it
     # back as line separator, and so writes the members as they are.
     value = F.expr("substring(value, 1, octet_length(value) - 1)").cast("string")
-    ordered.select("archive", value.alias("value")).write.partitionBy("archive").text(path, lineSep="\0")
+    ordered.select(*folders, value.alias("value")).write.partitionBy(*folders).text(path, lineSep="\0")
     hadoop = spark._jvm.org.apache.hadoop.fs
     files = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    for file in files.globStatus(hadoop.Path(path, "archive=*/part-*.txt")):
+    for file in files.globStatus(hadoop.Path(path, "*=*/" * (len(folders) - 1) + "archive=*/part-*.txt")):
         written = file.getPath()
         if not files.rename(written, hadoop.Path(written.getParent(), written.getName().removesuffix(".txt") + ".warc.gz")):
             raise OSError(f"cannot name {written.toString()} as an archive")

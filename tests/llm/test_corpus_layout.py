@@ -145,6 +145,17 @@ def test_archives_round_trip_and_damage_is_located(spark, tmp_path):
     assert sum(map(len, by_archive.values())) == len(found)
 
 
+def test_replicas_are_written_together(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://e.example/{i}", f"<p>{i}") for i in range(40)], "page_id long, url string, html string")
+    packed = web_archives.pack_pages(pages, 3)
+    names = F.when(F.col("page_id") == 7, F.array(F.lit("a"))).otherwise(F.array(F.lit("a"), F.lit("b")))
+    web_archives.write_packed(packed.withColumn("replicas", names), 3, str(tmp_path / "both"))
+    web_archives.write_packed(packed, 3, str(tmp_path / "one"))
+    assert web_archives.audit_archives(spark, str(tmp_path / "one"), str(tmp_path / "both/replica=a")).isEmpty()
+    found = web_archives.audit_archives(spark, str(tmp_path / "one"), str(tmp_path / "both/replica=b"))
+    assert found.where("problem <> 'moved'").count() == 1
+
+
 def test_damage_leaves_the_other_records_of_an_archive_readable(spark, tmp_path):
     rows = [(i, f"http://e.example/{i}", f"<p>page {i}</p>" * (i % 7 + 1)) for i in range(60)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
