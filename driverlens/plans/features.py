@@ -19,7 +19,7 @@ from driverlens.operators import weather as W
 from driverlens.operators.asof import asof_observations
 from driverlens.operators.columns import incomplete_column_report, null_counts, one_hot, one_hot_levels, unique_names
 from driverlens.operators.dimension import stored_dimension
-from driverlens.session import materialize, output_path
+from driverlens.session import leaves_only_results, materialize, output_path
 from driverlens.sources.tables import CURRENCIES, read_table
 
 MODEL_COLUMNS = (
@@ -141,6 +141,7 @@ def _safe_name(label: str) -> str:
     return "bal_" + re.sub(r"[^0-9A-Za-zА-Яа-яЁё_]+", "_", label.strip()).strip("_")
 
 
+@leaves_only_results
 def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, prices_by: str = "region") -> DataFrame:
     """The full feature table: balances, prices, key rate, rates and weather; complete columns only; region one-hot.
 

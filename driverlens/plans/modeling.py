@@ -15,7 +15,7 @@ from driverlens.operators import weather as W
 from driverlens.operators.columns import impute_median, null_counts, numeric_candidates, numeric_columns
 from driverlens.operators.split import exact_split
 from driverlens.plans.features import MODEL_COLUMNS, factor_dimension, model_table, with_factors
-from driverlens.session import materialize, output_path
+from driverlens.session import leaves_only_results, materialize, output_path
 from driverlens.sources.tables import read_table, table_path
 
 SPLIT_SEED = 239
@@ -107,6 +107,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(base + "/metrics")
 
 
+@leaves_only_results
 def full_forest_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the forest on every complete outside factor, save and reload it, and report error metrics per side.
 

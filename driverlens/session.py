@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -96,6 +99,31 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+_WORK_FOLDERS: ContextVar[list[str] | None] = ContextVar("work_folders", default=None)
+
+
+def leaves_only_results(job: Callable) -> Callable:
+    """A job whose :func:`materialize` tables are deleted when it ends, also if it fails.
+
+    For jobs that write their result with ``output_path`` and return it as
+    read from there; what they return must not depend on a deleted table.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        folders: list[str] = []
+        outer = _WORK_FOLDERS.set(folders)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            _WORK_FOLDERS.reset(outer)
+            for folder in folders:
+                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    return run
+
+
 def materialize(df, name: str, out_dir: str | None = None):
     """Write ``df`` once to the shared folder and read it back.
 
@@ -105,5 +133,7 @@ def materialize(df, name: str, out_dir: str | None = None):
     """
     spark = df.sparkSession
     path = output_path(spark, name, out_dir)
+    if out_dir is None and (folders := _WORK_FOLDERS.get()) is not None:
+        folders.append(path.removesuffix(f"/{name}"))
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -9,11 +9,37 @@ from pyspark.sql import functions as F
 
 from driverlens.plans import drivers, modeling
 from driverlens.plans.features import factor_table, feature_table_build
+from driverlens.session import checkpoint_root, leaves_only_results, materialize, output_path
+
+
+def test_jobs_delete_their_work_tables(spark, tmp_path):
+    @leaves_only_results
+    def job(spark, fail):
+        table = materialize(spark.range(3), "half")
+        seen.append(table.inputFiles()[0])
+        path = output_path(spark, "result")
+        table.write.parquet(path)
+        if fail:
+            raise ValueError("stopped")
+        return spark.read.parquet(path)
+
+    seen = []
+    kept = materialize(spark.range(5), "kept")
+    assert job(spark, False).count() == 3
+    with pytest.raises(ValueError, match="stopped"):
+        job(spark, True)
+    folders = [os.path.dirname(os.path.dirname(f.removeprefix("file://"))) for f in seen]
+    assert len(folders) == 2 and not any(map(os.path.exists, folders))
+    assert kept.count() == 5 and materialize(spark.range(4), "later").count() == 4
 
 
 def test_full_driver_report_ranks_balances_and_matches_pandas(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
+    tables = os.path.join(checkpoint_root(spark), "tables")
+    os.makedirs(tables, exist_ok=True)
+    before = set(os.listdir(tables))
     report = drivers.full_driver_report(spark, folder).toPandas().set_index("feature")
+    assert len(set(os.listdir(tables)) - before) == 1  # the report alone
     table, names = factor_table(spark, folder)
     table = table.toPandas().rename(columns=names)
     labels = {r["label"].strip() for r in spark.read.parquet(f"{folder}/balances_wide.parquet").select("label").collect()}
