@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from driverlens.functions.dates import month_start, period_key_dot, period_key_iso, period_key_slash
 from driverlens.functions.text import ustrip
+from driverlens.session import materialize
 from driverlens.sources.tables import read_table
 
 
@@ -152,6 +153,7 @@ def net_promoter_scores(answers: DataFrame) -> DataFrame:
         F.count_if(F.col("nps") <= 6).alias("detractors"),
     ]
     regions = scored.groupBy(F.nullif(ustrip("state"), F.lit("")).alias("state"), "year", "month").agg(*counts)
+    regions = materialize(regions, "region_month_counts")  # both levels read it; the answers are compared once
     sums = [F.sum(c).alias(c) for c in ("answers", "promoters", "detractors")]
     country = regions.groupBy("year", "month").agg(*sums).withColumn("state", F.lit(None).cast("string"))
     both = regions.where("state is not null").withColumn("level", F.lit("region"))
