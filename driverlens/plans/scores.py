@@ -79,6 +79,7 @@ def unusual_months(answers: DataFrame, threshold: float = ANOMALY) -> DataFrame:
     region = F.nullif(ustrip("state"), F.lit("")).alias("state")
     scored = answers.where("nps is not null").dropDuplicates()
     regions = scored.groupBy(region, "year", "month").agg(F.count("*").alias("answers"), F.sum("nps").alias("total"))
+    regions = materialize(regions, "region_month_totals")  # both levels read it; the answers are compared once
     country = regions.groupBy("year", "month").agg(F.sum("answers").alias("answers"), F.sum("total").alias("total"))
     both = regions.where("state is not null").withColumn("level", F.lit("region")).unionByName(
         country.withColumns({"state": F.lit(None).cast("string"), "level": F.lit("country")})
