@@ -57,6 +57,14 @@ def test_model_table_is_counted_whole(spark, data_root):
     assert tuple(table.agg(*means(F.col("answers"))).first()) == pytest.approx(tuple(rows.agg(*means(F.lit(1))).first()))
 
 
+def test_correlations_read_the_answers_once(spark, data_root, monkeypatch):
+    reads, read = [], features.read_table
+    monkeypatch.setattr(modeling, "_CACHE", {})
+    monkeypatch.setattr(features, "read_table", lambda s, d, table: reads.append(table) or read(s, d, table))
+    assert modeling.pearson_with_target(spark, f"{data_root}/sf0.001").count()
+    assert reads.count("responses") == 1
+
+
 def test_regions_are_encoded_once_a_month(spark, data_root, tmp_path, monkeypatch):
     folder, seen, encode = f"{data_root}/sf0.001", [], features.one_hot
     monkeypatch.setattr(features, "one_hot", lambda df, *a, **k: seen.append(df.count()) or encode(df, *a, **k))
